@@ -54,23 +54,36 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Per column, the approximate number of distinct non-null values.
-
-    HyperLogLog++ sketches with relative standard deviation ``rsd`` are merged
-    map-side, so memory per task is fixed however many values a column holds.
-    """
-    cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"c{i}") for i, c in enumerate(cols)])
-    return est.select(
+def column_values(df: DataFrame, table_name: str) -> DataFrame:
+    """``(table_name, column_name, v)``: every cell of ``df`` as text, unpivoted in-task."""
+    return df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("d"))
-                      for i, c in enumerate(cols)])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
+                      for c in df.columns])
         ).alias("p")
-    ).select(
-        F.lit(table_name).alias("table_name"),
-        F.col("p.column_name").alias("column_name"),
-        F.col("p.d").cast("bigint").alias("distinct_approx"),
+    ).select(F.lit(table_name).alias("table_name"), "p.column_name", "p.v")
+
+
+def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """Per table and column, the approximate number of distinct non-null values.
+
+    Every table is unpivoted to ``(table, column, value)`` inside its tasks and
+    one HyperLogLog++ sketch (relative standard deviation ``rsd``) is kept per
+    column, in a single aggregate over all tables.  Sketches merge map-side, so
+    memory per task is fixed however many values a column holds.  A column
+    with no value gives 0.
+    """
+    frames = [column_values(df, name) for name, df in tables.items()]
+    pairs = frames[0]
+    for f in frames[1:]:
+        pairs = pairs.unionByName(f)
+    est = pairs.groupBy("table_name", "column_name").agg(F.approx_count_distinct("v", rsd).alias("d"))
+    spark = pairs.sparkSession
+    names = spark.createDataFrame(
+        [(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string"
+    )
+    return names.join(est, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce(F.col("d"), F.lit(0)).cast("bigint").alias("distinct_approx")
     )
 
 

@@ -218,7 +218,7 @@ def cleaned_null_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, location: str) -> DataFrame:
     """Approximate distinct values per column of the seven raw tables."""
-    return _union_all([profile.approx_distinct_profile(raw_table(spark, location, t), t) for t in RAW_TABLES])
+    return profile.approx_distinct_profile({t: raw_table(spark, location, t) for t in RAW_TABLES})
 
 
 def duplicate_key_report(spark: SparkSession, location: str) -> DataFrame:
