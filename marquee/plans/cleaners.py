@@ -167,6 +167,7 @@ RATINGS = TableSpec(
         ("movieRating", lambda: parse_decimal("averageRating")),
         ("numVotes", lambda: parse_int("numVotes")),
     ),
+    inputs=(("movieRating", ("averageRating",)),),
 )
 
 # Raw table name -> its spec, in the order the cleaning job processes them.

@@ -13,7 +13,7 @@ from marquee.operators import profile
 from marquee.plans import analytics as A
 from marquee.plans import master as M
 from marquee.plans.cleaners import CLEANERS, RAW_TABLES
-from marquee.sources.tables import cleaned_table, raw_table
+from marquee.sources.tables import cleaned_columns, cleaned_table, raw_table
 
 # Raw key columns of each catalogue table, as the cleaners key them.
 RAW_KEYS: dict[str, tuple[str, ...]] = {
@@ -69,13 +69,18 @@ def clean_credits(spark: SparkSession, location: str) -> DataFrame:
 
 
 def movie_master(spark: SparkSession, location: str) -> DataFrame:
-    """The movie master built from the five raw tables it joins."""
+    """The movie master built from the five raw tables it joins.
+
+    Each child table is cleaned only as far as the master reads it (see
+    ``TableSpec.apply_columns``), so wide credit and alternate-title columns
+    such as character lists are never scanned or shuffled.
+    """
     return M.build_master(
         cleaned_table(spark, location, "title_basics"),
-        cleaned_table(spark, location, "title_ratings"),
-        cleaned_table(spark, location, "title_crew"),
-        cleaned_table(spark, location, "title_principals"),
-        cleaned_table(spark, location, "title_akas"),
+        cleaned_columns(spark, location, "title_ratings", ["tconst", "movieRating", "numVotes"]),
+        cleaned_columns(spark, location, "title_crew", ["tconst", "directors"]),
+        cleaned_columns(spark, location, "title_principals", ["tconst", "ordering", "nconst", "category"]),
+        cleaned_columns(spark, location, "title_akas", ["titleId", "ordering", "title", "region"]),
     )
 
 
@@ -88,14 +93,15 @@ def master_completeness(spark: SparkSession, location: str) -> DataFrame:
 
 
 def master_with_names(spark: SparkSession, location: str) -> DataFrame:
-    return M.master_with_names(movie_master(spark, location), cleaned_table(spark, location, "name_basics"))
+    people = cleaned_columns(spark, location, "name_basics", ["nconst", "primaryName"])
+    return M.master_with_names(movie_master(spark, location), people)
 
 
 # ---------------------------------------------------------------- the five reports
 
 
 def title_count(spark: SparkSession, location: str) -> DataFrame:
-    return A.title_count(clean_titles(spark, location))
+    return A.title_count(cleaned_columns(spark, location, "title_basics", ["tconst"]))
 
 
 def high_ratings(spark: SparkSession, location: str) -> DataFrame:
@@ -103,11 +109,13 @@ def high_ratings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def popular_titles(spark: SparkSession, location: str) -> DataFrame:
-    return A.popular_titles(clean_titles(spark, location), clean_ratings(spark, location))
+    titles = cleaned_columns(spark, location, "title_basics", ["tconst", "primaryTitle"])
+    return A.popular_titles(titles, clean_ratings(spark, location))
 
 
 def titles_by_year_range(spark: SparkSession, location: str) -> DataFrame:
-    return A.titles_by_year_range(clean_titles(spark, location))
+    titles = cleaned_columns(spark, location, "title_basics", ["tconst", "primaryTitle", "startYear"])
+    return A.titles_by_year_range(titles)
 
 
 def top_genres(spark: SparkSession, location: str) -> DataFrame:
@@ -143,6 +151,11 @@ def approx_rating_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return A.approx_rating_quantiles(movie_master(spark, location))
 
 
+def _credit_roles(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaned credits without the job and character columns."""
+    return cleaned_columns(spark, location, "title_principals", ["tconst", "ordering", "nconst", "category"])
+
+
 def series_episode_counts(spark: SparkSession, location: str) -> DataFrame:
     return A.series_episode_counts(clean_episodes(spark, location))
 
@@ -152,49 +165,56 @@ def season_episode_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dangling_episode_parents(spark: SparkSession, location: str) -> DataFrame:
-    return A.dangling_episode_parents(clean_episodes(spark, location), raw_table(spark, location, "title_basics"))
+    episodes = cleaned_columns(spark, location, "title_episode", ["tconst", "parentTconst"])
+    return A.dangling_episode_parents(episodes, raw_table(spark, location, "title_basics"))
 
 
 def person_credit_counts(spark: SparkSession, location: str) -> DataFrame:
-    return A.person_credit_counts(clean_credits(spark, location))
+    return A.person_credit_counts(_credit_roles(spark, location))
 
 
 def credit_category_counts(spark: SparkSession, location: str) -> DataFrame:
-    return A.credit_category_counts(clean_credits(spark, location))
+    return A.credit_category_counts(_credit_roles(spark, location))
 
 
 def title_cast_list(spark: SparkSession, location: str) -> DataFrame:
-    return A.title_cast_list(clean_credits(spark, location))
+    return A.title_cast_list(_credit_roles(spark, location))
 
 
 def approx_top_people(spark: SparkSession, location: str) -> DataFrame:
-    return A.approx_top_people(clean_credits(spark, location))
+    return A.approx_top_people(cleaned_columns(spark, location, "title_principals", ["tconst", "nconst", "ordering"]))
 
 
 def person_filmography(spark: SparkSession, location: str) -> DataFrame:
-    return A.person_filmography(clean_people(spark, location), clean_titles(spark, location))
+    people = cleaned_columns(spark, location, "name_basics", ["nconst", "primaryName", "knownForTitles"])
+    return A.person_filmography(people, clean_titles(spark, location))
 
 
 def profession_counts(spark: SparkSession, location: str) -> DataFrame:
-    return A.profession_counts(clean_people(spark, location))
+    return A.profession_counts(cleaned_columns(spark, location, "name_basics", ["nconst", "primaryProfession"]))
 
 
 def dangling_credit_refs(spark: SparkSession, location: str) -> DataFrame:
-    return A.dangling_credit_refs(
-        clean_credits(spark, location), raw_table(spark, location, "title_basics"), clean_people(spark, location)
-    )
+    credits = cleaned_columns(spark, location, "title_principals", ["tconst", "ordering", "nconst"])
+    people = cleaned_columns(spark, location, "name_basics", ["nconst"])
+    return A.dangling_credit_refs(credits, raw_table(spark, location, "title_basics"), people)
 
 
 def director_stats(spark: SparkSession, location: str) -> DataFrame:
-    return A.director_stats(clean_titles(spark, location), clean_crew(spark, location), clean_ratings(spark, location))
+    return A.director_stats(
+        cleaned_columns(spark, location, "title_basics", ["tconst"]),
+        cleaned_columns(spark, location, "title_crew", ["tconst", "directors"]),
+        clean_ratings(spark, location),
+    )
 
 
 def akas_per_title(spark: SparkSession, location: str) -> DataFrame:
-    return A.akas_per_title(clean_titles(spark, location), clean_alternate_titles(spark, location))
+    akas = cleaned_columns(spark, location, "title_akas", ["titleId", "region", "language"])
+    return A.akas_per_title(cleaned_columns(spark, location, "title_basics", ["tconst"]), akas)
 
 
 def region_title_counts(spark: SparkSession, location: str) -> DataFrame:
-    return A.region_title_counts(clean_alternate_titles(spark, location))
+    return A.region_title_counts(cleaned_columns(spark, location, "title_akas", ["titleId", "region"]))
 
 
 def title_type_counts(spark: SparkSession, location: str) -> DataFrame:

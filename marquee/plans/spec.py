@@ -34,6 +34,8 @@ class TableSpec:
     outputs:  output column name -> expression over raw columns, in output
               order; raw columns the spec does not know pass through after them.
     dropped:  raw columns removed from the output.
+    inputs:   output column name -> the raw columns it reads, where that is not
+              just the raw column of the same name.
     """
 
     name: str
@@ -42,6 +44,7 @@ class TableSpec:
     key: tuple[tuple[str, ColumnFn | None], ...]
     outputs: tuple[tuple[str, ColumnFn], ...]
     dropped: tuple[str, ...] = field(default=())
+    inputs: tuple[tuple[str, tuple[str, ...]], ...] = field(default=())
 
     def keep(self) -> Column:
         """The conjunction of the row rules (null counts as false)."""
@@ -91,3 +94,23 @@ class TableSpec:
         """The cleaned table."""
         return self.convert(self.dedup_raw(raw))
 
+    def _reads(self, output: str) -> tuple[str, ...]:
+        return dict(self.inputs).get(output, (output,))
+
+    def apply_columns(self, raw: DataFrame, columns: list[str]) -> DataFrame:
+        """Only ``columns`` of the cleaned table, reading as little raw data as possible.
+
+        The surviving row of a key is decided by comparing the raw payload
+        left to right, so the leading payload columns up to the last one the
+        requested outputs read decide it alone: the result equals the same
+        columns of ``apply(raw)``, while later (often wide) columns are never
+        scanned or shuffled.
+        """
+        ident = self.identity_keys()
+        payload = [c for c in raw.columns if c not in ident]
+        needed = {r for out in columns for r in self._reads(out)}
+        last = max((payload.index(c) for c in needed if c in payload), default=-1)
+        picked = keep_one_per_key(self.validated(raw), self.key_columns(), payload[: last + 1])
+        wanted = dict(self.outputs)
+        return picked.select(*[wanted[c]().alias(c) for c in columns])
+

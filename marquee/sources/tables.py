@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans.cleaners import CLEANERS
+from marquee.plans.cleaners import CLEANERS, SPECS
 
 
 def table_path(location: str, name: str, suffix: str = ".parquet") -> str:
@@ -25,6 +25,11 @@ def cleaned_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return CLEANERS[name](raw_table(spark, location, name))
 
 
+def cleaned_columns(spark: SparkSession, location: str, name: str, columns: list[str]) -> DataFrame:
+    """Only ``columns`` of the cleaned table ``name``; the same rows as the full cleaner."""
+    return SPECS[name].apply_columns(raw_table(spark, location, name), columns)
+
+
 def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored cleaned table: the Parquet folder ``<folder>/<name>``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}")

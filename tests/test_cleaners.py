@@ -147,3 +147,24 @@ def test_keys_unique_and_partitioning_independent(spark, sf001):
         keys = [k for k, _ in spec.key]
         assert a.groupBy(*keys).count().where("count > 1").count() == 0, name
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_pruned_cleaning_equals_full_cleaning(spark, data_root):
+    import os
+
+    from marquee.sources.tables import raw_table
+
+    sf_dir = os.path.join(data_root, "odd")
+    cases = {
+        "title_principals": ["tconst", "ordering", "nconst", "category"],
+        "title_akas": ["titleId", "ordering", "title", "region"],
+        "title_basics": ["tconst", "primaryTitle"],
+        "title_crew": ["tconst", "directors"],
+        "name_basics": ["nconst"],
+        "title_ratings": ["tconst", "movieRating"],
+    }
+    for name, cols in cases.items():
+        rawdf = raw_table(spark, sf_dir, name)
+        full = C.SPECS[name].apply(rawdf).select(*cols)
+        pruned = C.SPECS[name].apply_columns(rawdf, cols)
+        assert full.exceptAll(pruned).count() == 0 and pruned.exceptAll(full).count() == 0, name
