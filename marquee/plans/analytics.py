@@ -295,11 +295,17 @@ def director_stats(titles: DataFrame, crew: DataFrame, ratings: DataFrame) -> Da
 
 
 def akas_per_title(titles: DataFrame, akas: DataFrame) -> DataFrame:
-    """Per movie: alternate titles, distinct regions and distinct languages."""
+    """Per movie: alternate titles, distinct regions and distinct languages.
+
+    A title's distinct regions and languages are bounded by those small
+    vocabularies, so they are gathered as sets in one aggregate (merged
+    map-side) instead of two distinct counts, which would triple the rows
+    shuffled.
+    """
     per_title = akas.groupBy(F.col("titleId").alias("tconst")).agg(
         F.count(F.lit(1)).alias("akas"),
-        F.count_distinct("region").alias("regions"),
-        F.count_distinct("language").alias("languages"),
+        F.size(F.collect_set("region")).alias("regions"),
+        F.size(F.collect_set("language")).alias("languages"),
     )
     return titles.select("tconst").join(per_title, "tconst", "left").select(
         "tconst",

@@ -7,9 +7,10 @@ store).  Progress and state live in the checkpoint folder, so a stopped job
 restarts where it left off without losing or repeating rows, and the Parquet
 sink's commit log makes the output exactly-once.
 
-For very large key sets use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), set before the first run
-of a checkpoint.
+Deduplication state holds every key ever emitted, so the jobs below switch
+a session that still uses the default in-memory state store to the RocksDB
+provider (``prefer_disk_state``), which keeps state on local disk with only a
+cache in memory.  A provider the caller chose is left alone.
 """
 
 from __future__ import annotations
@@ -22,6 +23,17 @@ from marquee.plans.spec import TableSpec
 from marquee.sources.text_files import text_schema
 
 
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already chose a provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, IN_MEMORY_STATE) == IN_MEMORY_STATE:
+        spark.conf.set(key, DISK_STATE)
+
+
 def raw_stream(
     spark: SparkSession,
     source_dir: str,
@@ -124,6 +136,7 @@ def clean_table_stream(
     from marquee.plans.cleaners import SPECS
     from marquee.sources.workspace import fresh_folder
 
+    prefer_disk_state(spark)
     spec = SPECS[table]
     sink_dir = sink_dir or fresh_folder(spark, f"stream_{table}")
     checkpoint_dir = checkpoint_dir or f"{sink_dir}_checkpoint"
@@ -148,6 +161,7 @@ def stream_top_genres(
     from marquee.plans.cleaners import TITLES
     from marquee.sources.workspace import fresh_folder
 
+    prefer_disk_state(spark)
     sink_dir = sink_dir or fresh_folder(spark, "stream_genre_counts")
     columns = spark.read.parquet(f"{raw_dir.rstrip('/')}/title_basics.parquet").columns
     raw = raw_stream(spark, raw_dir, columns, file_glob="title_basics.parquet")
