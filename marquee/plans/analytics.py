@@ -334,3 +334,53 @@ def title_rejects(raw_titles: DataFrame) -> DataFrame:
     """Raw title rows the movie cleaner drops, each with the first rule it breaks."""
     reason = TITLES.first_failure()
     return raw_titles.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------- catalogue quality
+
+
+def people_without_credits(people: DataFrame, credits: DataFrame, crew: DataFrame) -> DataFrame:
+    """Cleaned people named by no cleaned credit and no crew list (orphaned rows).
+
+    Two anti joins against key-distinct sides; every person id of the crew
+    lists is exploded once and deduplicated map-side.
+    """
+    credited = credits.select("nconst").distinct()
+    crew_ids = (
+        crew.select(F.explode(F.concat("directors", "writers")).alias("nconst"))
+        .where(F.col("nconst") != F.lit(""))
+        .distinct()
+    )
+    return (
+        people.select("nconst", "primaryName")
+        .join(credited, "nconst", "left_anti")
+        .join(crew_ids, "nconst", "left_anti")
+    )
+
+
+def credits_by_decade(credits: DataFrame, titles: DataFrame) -> DataFrame:
+    """Credits and distinct people per category and release decade of the movie."""
+    decades = titles.select(
+        "tconst", (F.floor(parse_int("startYear") / F.lit(10)) * F.lit(10)).cast("int").alias("decade")
+    )
+    return (
+        credits.select("tconst", "nconst", "category")
+        .join(decades, "tconst", "inner")
+        .groupBy("decade", "category")
+        .agg(F.count(F.lit(1)).alias("credits"), F.count_distinct("nconst").alias("people"))
+    )
+
+
+def episode_number_gaps(episodes: DataFrame) -> DataFrame:
+    """Seasons whose numbered episodes skip values between the first and the last."""
+    numbered = episodes.where(F.col("seasonNumber").isNotNull() & F.col("episodeNumber").isNotNull())
+    per_season = numbered.groupBy("parentTconst", "seasonNumber").agg(
+        F.min("episodeNumber").alias("first_episode"),
+        F.max("episodeNumber").alias("last_episode"),
+        F.count_distinct("episodeNumber").alias("distinct_episodes"),
+    )
+    missing = (
+        F.col("last_episode").cast("bigint") - F.col("first_episode").cast("bigint") + F.lit(1)
+        - F.col("distinct_episodes")
+    )
+    return per_season.select("*", missing.alias("missing_episodes")).where(F.col("missing_episodes") > 0)

@@ -31,6 +31,7 @@ JOB_SQL: dict[str, str] = {
             "profession_counts", "approx_top_people", "run_throughput", "run_averages",
             "cleaning_run_averages", "latency_stats", "variant_speedup", "order_by_setting",
             "combine_run_logs", "best_setting_per_parameter", "clean_all",
+            "people_without_credits", "credits_by_decade", "episode_number_gaps",
         )
     },
     "load_or_clean": "cleaned_table_counts",

@@ -103,17 +103,25 @@ def clean_catalog(
     return result
 
 
-def read_raw_catalog(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The seven raw tables from ``raw_dir``, as Parquet or as ``<table>.tsv`` dumps."""
+def read_raw_catalog(
+    spark: SparkSession, raw_dir: str, fmt: str = "parquet", multi_line: bool = False
+) -> dict[str, DataFrame]:
+    """The seven raw tables from ``raw_dir``, as Parquet or as ``<table>.tsv`` dumps.
+
+    Dumps are read with every column as nullable text and ``\\N`` as null;
+    ``multi_line`` allows quoted values that span lines (see ``read_tsv``).
+    """
     if fmt == "tsv":
-        return {n: read_tsv(spark, f"{raw_dir.rstrip('/')}/{n}.tsv") for n in RAW_TABLES}
+        return {n: read_tsv(spark, f"{raw_dir.rstrip('/')}/{n}.tsv", multi_line=multi_line) for n in RAW_TABLES}
     return {n: raw_table(spark, raw_dir, n) for n in RAW_TABLES}
 
 
-def clean_all(spark: SparkSession, raw_dir: str, out_dir: str | None = None, profile: bool = False) -> DataFrame:
+def clean_all(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, profile: bool = False, fmt: str = "parquet"
+) -> DataFrame:
     """Clean and store all seven raw tables; one row of counts per stored table."""
     out_dir = out_dir or fresh_folder(spark, "cleaned")
-    result = clean_catalog(spark, read_raw_catalog(spark, raw_dir), out_dir, profile=profile)
+    result = clean_catalog(spark, read_raw_catalog(spark, raw_dir, fmt, multi_line=True), out_dir, profile=profile)
     return spark.createDataFrame(sorted(result.counts), CLEAN_REPORT_SCHEMA)
 
 

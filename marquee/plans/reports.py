@@ -252,3 +252,28 @@ def title_rejects_of(spark: SparkSession, location: str) -> DataFrame:
     """Raw title rows the movie cleaner drops, with the first rule each breaks (lazy)."""
     return A.title_rejects(raw_table(spark, location, "title_basics"))
 
+
+
+# ---------------------------------------------------------------- catalogue quality
+
+
+def people_without_credits(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaned people that no cleaned credit or crew list names."""
+    return A.people_without_credits(
+        cleaned_columns(spark, location, "name_basics", ["nconst", "primaryName"]),
+        cleaned_columns(spark, location, "title_principals", ["tconst", "nconst", "ordering"]),
+        clean_crew(spark, location),
+    )
+
+
+def credits_by_decade(spark: SparkSession, location: str) -> DataFrame:
+    """Credits and distinct people per category and release decade of the credited movie."""
+    return A.credits_by_decade(
+        _credit_roles(spark, location),
+        cleaned_columns(spark, location, "title_basics", ["tconst", "startYear"]),
+    )
+
+
+def episode_number_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Series seasons whose episode numbers skip values."""
+    return A.episode_number_gaps(clean_episodes(spark, location))

@@ -120,3 +120,27 @@ def test_partitioned_export_prunes_by_year(spark, sf001):
     year = back.where("release_year is not null").first().release_year
     one = spark.read.parquet(f"{out}/release_year={year}")
     assert one.count() == back.where(F.col("release_year") == year).count()
+
+
+def test_tsv_dumps_give_the_same_master_as_parquet(spark, data_root):
+    from marquee.plans.cleaners import CLEANERS
+    from marquee.plans.master import build_master
+    from marquee.sources.tables import stored_table
+
+    sf_dir = os.path.join(data_root, "odd")
+    dumps = fresh_folder(spark, "dumps")
+    raw = {}
+    for name in RAW_TABLES:
+        df = raw_table(spark, sf_dir, name)
+        write_tsv(df, f"{dumps}/{name}.tsv")
+        # a dump's \N means null, so the expected input reads it that way too
+        raw[name] = df.select(*[F.when(F.col(c) == F.lit("\\N"), F.lit(None)).otherwise(F.col(c)).alias(c)
+                                for c in df.columns])
+    cleaned = fresh_folder(spark, "cleaned_from_tsv")
+    counts = {r.table_name: r.clean_rows for r in pipeline.clean_all(spark, dumps, cleaned, fmt="tsv").collect()}
+    stored = {n: stored_table(spark, cleaned, n) for n in RAW_TABLES}
+    got = pipeline.master_from_tables(stored)
+    expected = build_master(*(CLEANERS[n](raw[n]) for n in
+                              ["title_basics", "title_ratings", "title_crew", "title_principals", "title_akas"]))
+    assert counts["title_basics"] == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
