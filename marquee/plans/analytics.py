@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import is_blank, not_blank, parse_int
+from marquee.operators.joins import lookup_join
 from marquee.plans.cleaners import TITLES
 
 # Vote count a movie must exceed to count as popular, and the rating a high
@@ -174,7 +175,7 @@ def dangling_episode_parents(episodes: DataFrame, raw_titles: DataFrame) -> Data
     parents = raw_titles.groupBy(F.col("tconst").alias("parentTconst")).agg(
         F.max(F.coalesce(F.col("titleType").isin(list(SERIES_TYPES)), F.lit(False))).alias("is_series")
     )
-    joined = episodes.select("tconst", "parentTconst").join(parents, "parentTconst", "left")
+    joined = lookup_join(episodes.select("tconst", "parentTconst"), parents, "parentTconst", "left")
     problem = (
         F.when(F.col("is_series").isNull(), F.lit("missing"))
         .when(~F.col("is_series"), F.lit("not_series"))
@@ -233,7 +234,7 @@ def person_filmography(people: DataFrame, titles: DataFrame) -> DataFrame:
         "nconst", "primaryName", F.explode(F.array_distinct("knownForTitles")).alias("tconst")
     )
     movies = titles.select("tconst", F.col("primaryTitle").alias("title"), F.col("startYear").alias("year"))
-    return items.join(movies, "tconst", "inner").select("nconst", "primaryName", "tconst", "title", "year")
+    return lookup_join(items, movies, "tconst", "inner").select("nconst", "primaryName", "tconst", "title", "year")
 
 
 def profession_counts(people: DataFrame) -> DataFrame:
@@ -249,18 +250,17 @@ def dangling_credit_refs(credits: DataFrame, raw_titles: DataFrame, people: Data
     """Credits naming a title absent from the raw titles or a person absent from people.
 
     Both lookups are left joins against key-distinct sides, so a credit row is
-    never repeated; a title holding many credits is split by adaptive skew
-    handling rather than landing on one task.
+    never repeated; a title or person holding many credits is routed through a
+    bounded broadcast instead of landing on one task (``lookup_join``).
     """
     known_titles = (
         raw_titles.where(not_blank("tconst")).select("tconst").distinct()
         .withColumn("title_known", F.lit(True))
     )
     known_people = people.select("nconst").distinct().withColumn("person_known", F.lit(True))
+    with_titles = lookup_join(credits.select("tconst", "ordering", "nconst"), known_titles, "tconst", "left")
     flagged = (
-        credits.select("tconst", "ordering", "nconst")
-        .join(known_titles, "tconst", "left")
-        .join(known_people, "nconst", "left")
+        lookup_join(with_titles, known_people, "nconst", "left")
         .select(
             "tconst", "ordering", "nconst",
             F.col("title_known").isNull().alias("missing_title"),
@@ -364,8 +364,7 @@ def credits_by_decade(credits: DataFrame, titles: DataFrame) -> DataFrame:
         "tconst", (F.floor(parse_int("startYear") / F.lit(10)) * F.lit(10)).cast("int").alias("decade")
     )
     return (
-        credits.select("tconst", "nconst", "category")
-        .join(decades, "tconst", "inner")
+        lookup_join(credits.select("tconst", "nconst", "category"), decades, "tconst", "inner")
         .groupBy("decade", "category")
         .agg(F.count(F.lit(1)).alias("credits"), F.count_distinct("nconst").alias("people"))
     )

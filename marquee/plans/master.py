@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.dedup import first_per_category, first_per_group
+from marquee.operators.joins import lookup_join
 
 MASTER_COLUMNS: tuple[str, ...] = (
     "movie_id", "title", "original_title", "year", "runtime", "genres",
@@ -133,9 +134,11 @@ def master_completeness(master: DataFrame) -> DataFrame:
 def master_with_names(master: DataFrame, people: DataFrame) -> DataFrame:
     """Replace the master's person ids with people's names.
 
-    Leads are resolved by two left joins on the person id.  Directors are
-    exploded with their position, joined to people, and gathered back per
-    movie in the original order; ids with no person and '' items are dropped.
+    Leads are resolved by two left joins on the person id, and directors are
+    exploded with their position, joined to people and gathered back per movie
+    in the original order; ids with no person and '' items are dropped.  A
+    person who leads or directs a large share of all movies is routed through
+    a bounded broadcast (``lookup_join``).
     """
     names = people.select("nconst", "primaryName")
     base = master.select("movie_id", "title", "lead_actor", "lead_actress", "directors")
@@ -146,13 +149,13 @@ def master_with_names(master: DataFrame, people: DataFrame) -> DataFrame:
     items = base.select(
         "movie_id", F.posexplode(F.split(F.col("directors"), ",", -1)).alias("pos", "nconst")
     ).where(F.col("nconst") != F.lit(""))
-    named = items.join(names, "nconst", "inner")
+    named = lookup_join(items, names, "nconst", "inner")
     gathered = named.groupBy("movie_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "primaryName"))).alias("d")
     ).select("movie_id", F.array_join(F.col("d.primaryName"), ", ").alias("director_names"))
+    with_actor = lookup_join(base, actor, "lead_actor", "left")
     return (
-        base.join(actor, "lead_actor", "left")
-        .join(actress, "lead_actress", "left")
+        lookup_join(with_actor, actress, "lead_actress", "left")
         .join(gathered, "movie_id", "left")
         .select(
             "movie_id",
