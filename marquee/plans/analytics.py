@@ -170,12 +170,20 @@ def season_episode_counts(episodes: DataFrame) -> DataFrame:
     )
 
 
-def dangling_episode_parents(episodes: DataFrame, raw_titles: DataFrame) -> DataFrame:
-    """Episodes whose parent is missing from the raw titles, or is not a series."""
+def dangling_episode_parents(
+    episodes: DataFrame, raw_titles: DataFrame, hot_source: DataFrame | None = None
+) -> DataFrame:
+    """Episodes whose parent is missing from the raw titles, or is not a series.
+
+    ``hot_source`` (any table with a ``parentTconst`` column, such as the raw
+    episodes) is where series holding many episodes are counted.
+    """
     parents = raw_titles.groupBy(F.col("tconst").alias("parentTconst")).agg(
         F.max(F.coalesce(F.col("titleType").isin(list(SERIES_TYPES)), F.lit(False))).alias("is_series")
     )
-    joined = lookup_join(episodes.select("tconst", "parentTconst"), parents, "parentTconst", "left")
+    joined = lookup_join(
+        episodes.select("tconst", "parentTconst"), parents, "parentTconst", "left", hot_source=hot_source
+    )
     problem = (
         F.when(F.col("is_series").isNull(), F.lit("missing"))
         .when(~F.col("is_series"), F.lit("not_series"))
@@ -246,21 +254,27 @@ def profession_counts(people: DataFrame) -> DataFrame:
     )
 
 
-def dangling_credit_refs(credits: DataFrame, raw_titles: DataFrame, people: DataFrame) -> DataFrame:
+def dangling_credit_refs(
+    credits: DataFrame, raw_titles: DataFrame, people: DataFrame, hot_source: DataFrame | None = None
+) -> DataFrame:
     """Credits naming a title absent from the raw titles or a person absent from people.
 
     Both lookups are left joins against key-distinct sides, so a credit row is
     never repeated; a title or person holding many credits is routed through a
-    bounded broadcast instead of landing on one task (``lookup_join``).
+    spread over all reducers instead of landing on one (``lookup_join``);
+    ``hot_source`` (such as the raw credits) is where their frequencies are
+    counted.
     """
     known_titles = (
         raw_titles.where(not_blank("tconst")).select("tconst").distinct()
         .withColumn("title_known", F.lit(True))
     )
     known_people = people.select("nconst").distinct().withColumn("person_known", F.lit(True))
-    with_titles = lookup_join(credits.select("tconst", "ordering", "nconst"), known_titles, "tconst", "left")
+    with_titles = lookup_join(
+        credits.select("tconst", "ordering", "nconst"), known_titles, "tconst", "left", hot_source=hot_source
+    )
     flagged = (
-        lookup_join(with_titles, known_people, "nconst", "left")
+        lookup_join(with_titles, known_people, "nconst", "left", hot_source=hot_source)
         .select(
             "tconst", "ordering", "nconst",
             F.col("title_known").isNull().alias("missing_title"),
@@ -358,13 +372,13 @@ def people_without_credits(people: DataFrame, credits: DataFrame, crew: DataFram
     )
 
 
-def credits_by_decade(credits: DataFrame, titles: DataFrame) -> DataFrame:
+def credits_by_decade(credits: DataFrame, titles: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
     """Credits and distinct people per category and release decade of the movie."""
     decades = titles.select(
         "tconst", (F.floor(parse_int("startYear") / F.lit(10)) * F.lit(10)).cast("int").alias("decade")
     )
     return (
-        lookup_join(credits.select("tconst", "nconst", "category"), decades, "tconst", "inner")
+        lookup_join(credits.select("tconst", "nconst", "category"), decades, "tconst", "inner", hot_source=hot_source)
         .groupBy("decade", "category")
         .agg(F.count(F.lit(1)).alias("credits"), F.count_distinct("nconst").alias("people"))
     )

@@ -131,37 +131,54 @@ def master_completeness(master: DataFrame) -> DataFrame:
     )
 
 
-def master_with_names(master: DataFrame, people: DataFrame) -> DataFrame:
+def master_with_names(master: DataFrame, people: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
     """Replace the master's person ids with people's names.
 
-    Leads are resolved by two left joins on the person id, and directors are
-    exploded with their position, joined to people and gathered back per movie
-    in the original order; ids with no person and '' items are dropped.  A
-    person who leads or directs a large share of all movies is routed through
-    a bounded broadcast (``lookup_join``).
+    Every person reference of a movie (lead actor, lead actress, each director
+    with its position) becomes a row, next to one row carrying the movie's
+    title, so a single join on the person id resolves all names and a single
+    aggregate per movie rebuilds the row: the master is read once and no
+    movie can be lost.  Unknown ids and '' director items are dropped, and
+    director names keep the original order.  A person who leads or directs a
+    large share of all movies is spread over all reducers (``lookup_join``);
+    ``hot_source`` (any table with an ``nconst`` column, such as the raw
+    credits) is where frequent people are counted.
     """
     names = people.select("nconst", "primaryName")
-    base = master.select("movie_id", "title", "lead_actor", "lead_actress", "directors")
-    actor = names.select(F.col("nconst").alias("lead_actor"), F.col("primaryName").alias("lead_actor_name"))
-    actress = names.select(
-        F.col("nconst").alias("lead_actress"), F.col("primaryName").alias("lead_actress_name")
+    ref = "struct<role:string,pos:int,nconst:string,title:string>"
+    directors = F.transform(
+        F.split(F.col("directors"), ",", -1),
+        lambda d, i: F.struct(F.lit("director").alias("role"), i.cast("int").alias("pos"),
+                              d.alias("nconst"), F.lit(None).cast("string").alias("title")),
     )
-    items = base.select(
-        "movie_id", F.posexplode(F.split(F.col("directors"), ",", -1)).alias("pos", "nconst")
-    ).where(F.col("nconst") != F.lit(""))
-    named = lookup_join(items, names, "nconst", "inner")
-    gathered = named.groupBy("movie_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "primaryName"))).alias("d")
-    ).select("movie_id", F.array_join(F.col("d.primaryName"), ", ").alias("director_names"))
-    with_actor = lookup_join(base, actor, "lead_actor", "left")
-    return (
-        lookup_join(with_actor, actress, "lead_actress", "left")
-        .join(gathered, "movie_id", "left")
-        .select(
-            "movie_id",
-            "title",
-            "lead_actor_name",
-            "lead_actress_name",
-            F.coalesce(F.col("director_names"), F.lit("")).alias("director_names"),
-        )
+    refs = F.concat(
+        F.array(
+            F.struct(F.lit("movie").alias("role"), F.lit(0).alias("pos"),
+                     F.lit(None).cast("string").alias("nconst"), F.col("title")).cast(ref),
+            F.struct(F.lit("actor").alias("role"), F.lit(0).alias("pos"),
+                     F.col("lead_actor").alias("nconst"), F.lit(None).cast("string").alias("title")).cast(ref),
+            F.struct(F.lit("actress").alias("role"), F.lit(0).alias("pos"),
+                     F.col("lead_actress").alias("nconst"), F.lit(None).cast("string").alias("title")).cast(ref),
+        ),
+        directors.cast(f"array<{ref}>"),
+    )
+    rows = (
+        master.select("movie_id", F.explode(refs).alias("r"))
+        .select("movie_id", "r.role", "r.pos", "r.nconst", "r.title")
+        .where((F.col("role") == F.lit("movie")) | (F.col("nconst").isNotNull() & (F.col("nconst") != F.lit(""))))
+    )
+    named = lookup_join(rows, names, "nconst", "left", hot_source=hot_source)
+    role = F.col("role")
+    per_movie = named.groupBy("movie_id").agg(
+        F.max(F.when(role == F.lit("movie"), F.col("title"))).alias("title"),
+        F.max(F.when(role == F.lit("actor"), F.col("primaryName"))).alias("lead_actor_name"),
+        F.max(F.when(role == F.lit("actress"), F.col("primaryName"))).alias("lead_actress_name"),
+        F.array_sort(
+            F.collect_list(F.when((role == F.lit("director")) & F.col("primaryName").isNotNull(),
+                                  F.struct("pos", "primaryName")))
+        ).alias("d"),
+    )
+    return per_movie.select(
+        "movie_id", "title", "lead_actor_name", "lead_actress_name",
+        F.array_join(F.col("d.primaryName"), ", ").alias("director_names"),
     )

@@ -94,7 +94,8 @@ def master_completeness(spark: SparkSession, location: str) -> DataFrame:
 
 def master_with_names(spark: SparkSession, location: str) -> DataFrame:
     people = cleaned_columns(spark, location, "name_basics", ["nconst", "primaryName"])
-    return M.master_with_names(movie_master(spark, location), people)
+    hot = raw_table(spark, location, "title_principals").select("nconst")
+    return M.master_with_names(movie_master(spark, location), people, hot_source=hot)
 
 
 # ---------------------------------------------------------------- the five reports
@@ -166,7 +167,8 @@ def season_episode_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def dangling_episode_parents(spark: SparkSession, location: str) -> DataFrame:
     episodes = cleaned_columns(spark, location, "title_episode", ["tconst", "parentTconst"])
-    return A.dangling_episode_parents(episodes, raw_table(spark, location, "title_basics"))
+    hot = raw_table(spark, location, "title_episode").select("parentTconst")
+    return A.dangling_episode_parents(episodes, raw_table(spark, location, "title_basics"), hot_source=hot)
 
 
 def person_credit_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -197,7 +199,8 @@ def profession_counts(spark: SparkSession, location: str) -> DataFrame:
 def dangling_credit_refs(spark: SparkSession, location: str) -> DataFrame:
     credits = cleaned_columns(spark, location, "title_principals", ["tconst", "ordering", "nconst"])
     people = cleaned_columns(spark, location, "name_basics", ["nconst"])
-    return A.dangling_credit_refs(credits, raw_table(spark, location, "title_basics"), people)
+    hot = raw_table(spark, location, "title_principals").select("tconst", "nconst")
+    return A.dangling_credit_refs(credits, raw_table(spark, location, "title_basics"), people, hot_source=hot)
 
 
 def director_stats(spark: SparkSession, location: str) -> DataFrame:
@@ -271,6 +274,7 @@ def credits_by_decade(spark: SparkSession, location: str) -> DataFrame:
     return A.credits_by_decade(
         _credit_roles(spark, location),
         cleaned_columns(spark, location, "title_basics", ["tconst", "startYear"]),
+        hot_source=raw_table(spark, location, "title_principals").select("tconst"),
     )
 
 

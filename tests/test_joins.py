@@ -36,7 +36,26 @@ def test_top_keys_is_bounded_and_finds_the_hot_key(spark):
     assert len(top) == 5 and top[0] == "k0" and None not in top
 
 
-def test_hot_branch_is_broadcast(spark):
+def test_hot_key_is_spread_over_partitions(spark):
     big, lookup = skewed(spark)
-    plan = lookup_join(big, lookup, "key", "left", hot=10)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject" in plan
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_join(big, lookup, "key", "left", hot=5, spread=8)
+        sizes = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        plain = big.join(lookup, "key", "left").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    total = big.count()
+    # the plain join puts the whole hot key (a third of the rows) on one reducer
+    assert max(r["count"] for r in plain) >= total / 3
+    assert max(r["count"] for r in sizes) < total / 4
+
+
+def test_counts_from_another_source(spark):
+    big, lookup = skewed(spark)
+    source = big.select(F.col("key").alias("k"))
+    got = lookup_join(big, lookup, "key", "inner", hot_source=source, hot_column="k")
+    want = big.join(lookup, "key", "inner")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
