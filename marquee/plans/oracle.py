@@ -32,6 +32,12 @@ JOB_SQL: dict[str, str] = {
             "cleaning_run_averages", "latency_stats", "variant_speedup", "order_by_setting",
             "combine_run_logs", "best_setting_per_parameter", "clean_all",
             "people_without_credits", "credits_by_decade", "episode_number_gaps",
+            "filter_non_blank", "filter_not_null", "filter_equals", "filter_castable", "filter_range",
+            "filter_threshold", "drop_columns", "project_rename", "sink_parquet", "join_left_enrich",
+            "join_left_first_child", "join_inner", "dedup_key", "dedup_composite_key", "count_rows",
+            "group_count", "first_per_group", "first_per_category", "sort_desc", "trim_text", "title_case",
+            "cast_int", "cast_double", "fill_blank", "blank_to_null", "split_list", "parse_bracket_list",
+            "arrays_to_delimited", "arrays_to_json",
         )
     },
     "load_or_clean": "cleaned_table_counts",
@@ -45,6 +51,16 @@ JOB_SQL: dict[str, str] = {
     "load_average_results": "average_results",
     "raw_tsv_round_trip": "credits_dump_rows",
     "jdbc_export_people": "people_json_lists",
+    "top_k": "top_genres",
+    "limit_preview": "master_preview",
+    "union_by_name": "combine_run_logs",
+    "null_profile": "raw_null_profile",
+    "scan_parquet_catalog": "cleaned_table_counts",
+    "scan_csv_typed": "average_results",
+    "sink_csv": "run_averages_rows",
+    "sink_jdbc": "people_json_lists",
+    "scan_jdbc": "movie_master_rows",
+    "scan_tsv": "raw_title_rows",
 }
 
 _NEEDS = re.compile(r"^--\s*needs:\s*(.+)$", re.MULTILINE)

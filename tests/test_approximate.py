@@ -75,3 +75,14 @@ def test_distinct_profile_within_five_percent(spark, data_root):
         exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
         for c, e in exact.items():
             assert abs(got[(t, c)] - e) <= 0.05 * e, (t, c, got[(t, c)], e)
+
+
+def test_bernoulli_sample_of_raw_rows_within_bound(spark, sf001):
+    from marquee.plans import steps
+
+    raw = raw_table(spark, sf001, "title_akas")
+    n = raw.count()
+    got = steps.sample_rows(spark, sf001, 0.1, 42)
+    k = got.count()
+    assert abs(k - n * 0.1) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
+    assert got.exceptAll(raw).count() == 0

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from marquee.plans import metrics, pipeline, reports
+from marquee.plans import metrics, pipeline, reports, steps
 from marquee.plans.oracle import JOB_SQL
 from oracle_compare import compare
 
@@ -40,6 +40,13 @@ JOBS = {
     "export_run_summary_csv": pipeline.export_run_summary_csv,
     "raw_tsv_round_trip": pipeline.raw_tsv_round_trip,
     "jdbc_export_people": pipeline.jdbc_export_people,
+    **{name: getattr(steps, name) for name in (
+        "filter_non_blank", "filter_not_null", "filter_equals", "filter_castable", "filter_range",
+        "filter_threshold", "drop_columns", "project_rename", "sink_parquet", "join_left_enrich",
+        "join_left_first_child", "join_inner", "dedup_key", "dedup_composite_key", "count_rows",
+        "group_count", "first_per_group", "first_per_category", "sort_desc", "top_k", "trim_text",
+        "title_case", "cast_int", "cast_double", "fill_blank", "blank_to_null", "split_list",
+        "parse_bracket_list", "arrays_to_delimited", "arrays_to_json")},
 }
 
 
