@@ -22,7 +22,8 @@ from marquee.operators.sample import sample_rows
 from marquee.plans import analytics as A
 from marquee.plans.cleaners import ALTERNATE_TITLES, CLEANERS, RAW_TABLES
 from marquee.plans.master import MASTER_COLUMNS, build_master
-from marquee.plans.metrics import cleaning_run_averages, run_averages
+from marquee.plans.metrics import run_averages
+from marquee.plans.reports import movie_master
 from marquee.sources import jdbc
 from marquee.sources.catalog import missing_tables
 from marquee.sources.tables import raw_table, stored_table
@@ -73,13 +74,14 @@ def clean_catalog(
     raw_tables: dict[str, DataFrame],
     out_dir: str,
     profile: bool = False,
-    parallelism: int = 4,
+    parallelism: int = 7,
 ) -> CleanResult:
     """Clean every given raw table and store it as ``<out_dir>/<table>``.
 
     Each folder is replaced.  A table that fails is recorded in ``failures``
-    and the others still finish.  With ``profile`` the null profile of every
-    raw table is returned as well (lazy).
+    and the others still finish.  The tables are cleaned by up to
+    ``parallelism`` concurrent Spark jobs.  With ``profile`` the null profile
+    of every raw table is returned as well (lazy).
     """
     result = CleanResult()
     if profile:
@@ -117,11 +119,31 @@ def read_raw_catalog(
 
 
 def clean_all(
-    spark: SparkSession, raw_dir: str, out_dir: str | None = None, profile: bool = False, fmt: str = "parquet"
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    profile: bool = False,
+    fmt: str = "parquet",
+    profile_dir: str | None = None,
 ) -> DataFrame:
-    """Clean and store all seven raw tables; one row of counts per stored table."""
+    """Clean and store all seven raw tables; one row of counts per stored table.
+
+    With ``profile`` the raw tables' null profile is produced first: stored as
+    Parquet at ``profile_dir`` when given, otherwise printed.  Tables that fail
+    to clean are logged and left out of the returned counts.
+    """
     out_dir = out_dir or fresh_folder(spark, "cleaned")
-    result = clean_catalog(spark, read_raw_catalog(spark, raw_dir, fmt, multi_line=True), out_dir, profile=profile)
+    raw = read_raw_catalog(spark, raw_dir, fmt, multi_line=True)
+    if profile:
+        profiles = [null_profile(df, name) for name, df in raw.items()]
+        combined = profiles[0]
+        for p in profiles[1:]:
+            combined = combined.unionByName(p)
+        if profile_dir:
+            combined.write.mode("overwrite").parquet(profile_dir)
+        else:
+            combined.orderBy("table_name", "column_name").show(200, truncate=False)
+    result = clean_catalog(spark, raw, out_dir)
     return spark.createDataFrame(sorted(result.counts), CLEAN_REPORT_SCHEMA)
 
 
@@ -283,8 +305,6 @@ def export_master_by_year(master: DataFrame, out_dir: str) -> None:
 
 def master_partitioned_export(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the master split by release year and return the stored rows."""
-    from marquee.plans.reports import movie_master
-
     out_dir = out_dir or fresh_folder(spark, "master_by_year")
     export_master_by_year(movie_master(spark, raw_dir), out_dir)
     return spark.read.parquet(out_dir).select(*MASTER_COLUMNS, "release_year")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import profile
+from marquee.operators.sample import sample_by_key
 from marquee.plans import analytics as A
 from marquee.plans import master as M
 from marquee.plans.cleaners import CLEANERS, RAW_TABLES
@@ -127,8 +128,7 @@ def top_genres(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sample_titles(spark: SparkSession, location: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    from marquee.operators.sample import sample_by_key
-
+    """A repeatable sample of the cleaned movies: each kept with probability ``fraction``."""
     return sample_by_key(clean_titles(spark, location), "tconst", fraction, seed)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # The text a dump writes for a missing value.
@@ -36,7 +37,7 @@ def read_tsv(
         sep="\t",
         header=True,
         nullValue=DUMP_NULL,
-        quote=quote if quote else "\u0000",
+        quote=quote,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -82,8 +83,6 @@ def read_csv_typed(spark: SparkSession, path: str, types: dict[str, str]) -> Dat
     with and without an optional column read back with one shape.  Typing uses
     ``try_cast``: a value that does not parse becomes null instead of failing.
     """
-    from pyspark.sql import functions as F
-
     raw = spark.read.options(header=True, escape='"').csv(path)
     present = set(raw.columns)
     cols = []

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.plans.cleaners import SPECS, TITLES
 from marquee.plans.spec import TableSpec
 from marquee.sources.text_files import text_schema
+from marquee.sources.workspace import fresh_folder
 
 
 IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -133,9 +135,6 @@ def clean_table_stream(
     cleaned rows stored in ``sink_dir``.  Rerunning with the same folders
     resumes from the saved progress.
     """
-    from marquee.plans.cleaners import SPECS
-    from marquee.sources.workspace import fresh_folder
-
     prefer_disk_state(spark)
     spec = SPECS[table]
     sink_dir = sink_dir or fresh_folder(spark, f"stream_{table}")
@@ -158,9 +157,6 @@ def stream_top_genres(
     spark: SparkSession, raw_dir: str, k: int = 10, sink_dir: str | None = None
 ) -> DataFrame:
     """Stream raw titles into running genre counts, then report the top ``k``."""
-    from marquee.plans.cleaners import TITLES
-    from marquee.sources.workspace import fresh_folder
-
     prefer_disk_state(spark)
     sink_dir = sink_dir or fresh_folder(spark, "stream_genre_counts")
     columns = spark.read.parquet(f"{raw_dir.rstrip('/')}/title_basics.parquet").columns

@@ -144,3 +144,13 @@ def test_tsv_dumps_give_the_same_master_as_parquet(spark, data_root):
                               ["title_basics", "title_ratings", "title_crew", "title_principals", "title_akas"]))
     assert counts["title_basics"] == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_clean_all_stores_the_raw_null_profile(spark, sf001):
+    from marquee.plans import reports
+
+    out, prof = fresh_folder(spark, "cleaned_profiled"), fresh_folder(spark, "profile")
+    pipeline.clean_all(spark, sf001, out, profile=True, profile_dir=prof).collect()
+    stored = spark.read.parquet(prof)
+    expected = reports.raw_null_profile(spark, sf001)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
