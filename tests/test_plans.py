@@ -41,3 +41,24 @@ def test_master_joins_need_no_extra_shuffle_of_movies(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_no_cross_joins_or_python_in_any_report(spark, sf001):
+    import inspect
+
+    from marquee.plans import metrics, steps
+
+    jobs = []
+    for module, names in (
+        (reports, [n for n, f in inspect.getmembers(reports, inspect.isfunction)
+                   if f.__module__ == reports.__name__ and not n.startswith("_")]),
+        (steps, [n for n, f in inspect.getmembers(steps, inspect.isfunction)
+                 if f.__module__ == steps.__name__ and not n.startswith("_") and n != "sink_parquet"]),
+        (metrics, [n for n in dir(metrics) if n.endswith("_job")]),
+    ):
+        jobs += [(n, getattr(module, n)) for n in names]
+    assert len(jobs) > 60
+    for name, job in jobs:
+        text = plan(job(spark, sf001))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert banned not in text, (name, banned)
