@@ -25,7 +25,7 @@ from marquee.plans.master import MASTER_COLUMNS, build_master
 from marquee.plans.metrics import run_averages
 from marquee.plans.reports import movie_master
 from marquee.sources import jdbc
-from marquee.sources.catalog import missing_tables
+from marquee.sources.catalog import incomplete_tables
 from marquee.sources.tables import raw_table, stored_table
 from marquee.sources.text_files import read_csv_typed, read_tsv, write_csv, write_tsv
 from marquee.sources.workspace import fresh_folder
@@ -148,8 +148,12 @@ def clean_all(
 
 
 def load_or_clean_tables(spark: SparkSession, raw_dir: str, cleaned_dir: str) -> dict[str, DataFrame]:
-    """The stored cleaned tables, rebuilding all seven first when any is missing."""
-    missing = missing_tables(spark, cleaned_dir)
+    """The stored cleaned tables, rebuilding all seven first when any is missing.
+
+    A table counts as stored when its folder holds Parquet data and its write
+    committed, so a run stopped midway is rebuilt instead of read half-written.
+    """
+    missing = incomplete_tables(spark, cleaned_dir)
     if missing:
         log.info("cleaned tables missing (%s): rebuilding the catalogue", ", ".join(missing))
         result = clean_catalog(spark, read_raw_catalog(spark, raw_dir), cleaned_dir)

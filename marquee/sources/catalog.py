@@ -84,6 +84,35 @@ def missing_tables(spark: SparkSession, folder: str, required: Sequence[str] = R
     return sorted(r.table_name for r in rows)
 
 
+# Hadoop setting that makes a committed write leave a success marker.
+MARKER_SETTING = "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def committed(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a stored table's write was committed (its success marker exists).
+
+    A write stopped before its commit leaves no marker, even if some data files
+    were already moved into place.  Sessions that turn markers off count every
+    table with data as committed.
+    """
+    if spark.conf.get(MARKER_SETTING, "true").lower() == "false":
+        return True
+    try:
+        spark.read.format("binaryFile").load(f"{table_dir.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def incomplete_tables(spark: SparkSession, folder: str, required: Sequence[str] = RAW_TABLES) -> list[str]:
+    """Required tables that are missing, or stored by a write that never committed."""
+    missing = set(missing_tables(spark, folder, required))
+    for name in required:
+        if name not in missing and not committed(spark, f"{folder.rstrip('/')}/{name}"):
+            missing.add(name)
+    return sorted(missing)
+
+
 def load_catalog(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Load every readable subfolder of ``folder`` as a table named after it.
 

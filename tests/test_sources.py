@@ -154,3 +154,18 @@ def test_clean_all_stores_the_raw_null_profile(spark, sf001):
     stored = spark.read.parquet(prof)
     expected = reports.raw_null_profile(spark, sf001)
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_load_or_clean_rebuilds_an_uncommitted_table(spark, sf001):
+    folder = fresh_folder(spark, "half_written")
+    expected = {r.table_name: r.clean_rows for r in pipeline.clean_all(spark, sf001, folder).collect()}
+    # imitate a write stopped mid-commit: some data files in place, no success marker
+    table = os.path.join(_local(folder), "title_principals")
+    parts = sorted(f for f in os.listdir(table) if f.startswith("part-"))
+    os.remove(os.path.join(table, "_SUCCESS"))
+    if len(parts) > 1:
+        os.remove(os.path.join(table, parts[0]))
+    assert catalog.incomplete_tables(spark, folder) == ["title_principals"]
+    got = {r.table_name: r.rows for r in pipeline.load_or_clean(spark, sf001, folder).collect()}
+    assert got == expected
+    assert catalog.incomplete_tables(spark, folder) == []
