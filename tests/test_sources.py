@@ -169,3 +169,10 @@ def test_load_or_clean_rebuilds_an_uncommitted_table(spark, sf001):
     got = {r.table_name: r.rows for r in pipeline.load_or_clean(spark, sf001, folder).collect()}
     assert got == expected
     assert catalog.incomplete_tables(spark, folder) == []
+
+
+def test_column_bounds_come_from_the_database(spark):
+    url, props = jdbc.default_connection(spark, "marquee_tests")
+    rows = [(i, None if i % 5 == 0 else i * 3) for i in range(1, 40)]
+    jdbc.write_table(spark.createDataFrame(rows, "id int, votes int"), url, "bounds_t", props)
+    assert jdbc.column_bounds(spark, url, "bounds_t", "votes", props) == (3, 117)
