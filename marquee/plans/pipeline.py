@@ -1,7 +1,8 @@
 """Batch pipelines: clean and store the catalogue, build and publish the master.
 
-Row counts that a pipeline reports are gathered with ``DataFrame.observe``
-while the data is written, so counting never costs a second pass.  Tables are
+Row counts that a pipeline reports are gathered with ``DataFrame.observe`` in
+the final stage of the write, so counting costs no second pass and stays
+exact when tasks are retried.  Tables are
 cleaned and written by concurrent Spark jobs, so a small table does not leave
 the cluster idle while a large one runs.
 """
@@ -61,12 +62,17 @@ class CleanResult:
 
 
 def _clean_one(spark: SparkSession, raw: DataFrame, name: str, out_dir: str) -> tuple[str, int, int]:
-    raw_obs, raw_metric = _count_metric(f"raw_{name}")
+    """Clean and store one table; its raw and cleaned row counts.
+
+    The cleaned count is observed in the final stage of the write, where each
+    task's update is applied once even when tasks are retried.  The raw count
+    is its own action (answered from file footers for Parquet): observed before
+    the shuffle it could count twice if a lost executor forced that stage to rerun.
+    """
     clean_obs, clean_metric = _count_metric(f"clean_{name}")
-    counted_raw = raw.observe(raw_obs, raw_metric)
-    cleaned = CLEANERS[name](counted_raw).observe(clean_obs, clean_metric)
+    cleaned = CLEANERS[name](raw).observe(clean_obs, clean_metric)
     cleaned.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-    return name, int(raw_obs.get["rows"]), int(clean_obs.get["rows"])
+    return name, raw.count(), int(clean_obs.get["rows"])
 
 
 def clean_catalog(
