@@ -50,3 +50,15 @@ def test_query_suite_records(spark, sf001):
     for r in rows:
         assert r.returned_rows == counts[r.query] and r.seconds >= 0 and r.iteration in (1, 2)
     assert spark.read.parquet(log).count() == 10
+
+
+def test_command_line_report_and_clean_all(spark, sf001):
+    from marquee.cli import _report_jobs, main
+
+    assert {"movie_master", "title_count", "filter_range", "run_averages"} <= set(_report_jobs())
+    out = fresh_folder(spark, "cli_master")
+    assert main(["report", "movie_master", "--raw", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == reports.movie_master(spark, sf001).count()
+    cleaned = fresh_folder(spark, "cli_cleaned")
+    assert main(["clean-all", "--raw", sf001, "--out", cleaned]) == 0
+    assert spark.read.parquet(f"{cleaned}/title_basics").count() == reports.clean_titles(spark, sf001).count()
