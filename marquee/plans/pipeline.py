@@ -21,7 +21,7 @@ from marquee.functions.text import parse_int
 from marquee.operators.profile import null_profile
 from marquee.operators.sample import sample_rows
 from marquee.plans import analytics as A
-from marquee.plans.cleaners import ALTERNATE_TITLES, CLEANERS, RAW_TABLES
+from marquee.plans.cleaners import ALTERNATE_TITLES, CLEANERS, RAW_TABLES, SPECS
 from marquee.plans.master import MASTER_COLUMNS, build_master
 from marquee.plans.metrics import run_averages
 from marquee.plans.reports import movie_master
@@ -322,38 +322,81 @@ def master_partitioned_export(spark: SparkSession, raw_dir: str, out_dir: str |
 
 # ---------------------------------------------------------------- upsert
 
+# Raw tables the master reads, and each one's title id column.
+MASTER_INPUTS: dict[str, str] = {
+    "title_basics": "tconst",
+    "title_ratings": "tconst",
+    "title_crew": "tconst",
+    "title_principals": "tconst",
+    "title_akas": "titleId",
+}
+
 
-def merge_master(current: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_master(current: DataFrame, updates: DataFrame, touched: DataFrame | None = None) -> DataFrame:
     """The stored master with ``updates`` merged in by movie id.
 
-    A movie in ``updates`` replaces the stored row; other stored rows stay.
-    One shuffle on movie_id (an anti join) and a union.
+    Movies in ``touched`` (default: those in ``updates``) are replaced by their
+    rows in ``updates``, or dropped if they have none there; others stay.  One
+    shuffle on movie_id (an anti join) and a union.
     """
     cols = list(MASTER_COLUMNS)
-    kept = current.join(updates.select("movie_id"), "movie_id", "left_anti").select(*cols)
+    touched = touched if touched is not None else updates.select("movie_id")
+    kept = current.join(touched.select("movie_id").distinct(), "movie_id", "left_anti").select(*cols)
     return kept.unionByName(updates.select(*cols))
 
 
-def upsert_master(
-    spark: SparkSession, stored_dir: str, batch: dict[str, DataFrame], out_dir: str
-) -> DataFrame:
-    """Merge a batch of raw rows into the master stored at ``stored_dir``.
+def store_master(spark: SparkSession, raw_tables: dict[str, DataFrame], state_dir: str) -> None:
+    """Build the master from raw tables and store it with its upsert state.
 
-    ``batch`` maps raw table names to the batch's rows; it must carry all rows
-    of every title it touches.  The merged master is written to ``out_dir``
-    (a new version; the stored one is never rewritten while being read) and
-    returned as read back.
+    ``<state_dir>/master`` holds the master; ``<state_dir>/survivors/<table>``
+    holds each input table's surviving raw row per key.  Keeping the smallest
+    raw row is associative, so a later batch only needs these survivors, not
+    the whole raw history, to give exactly the result of cleaning everything.
     """
-    cleaned = {n: CLEANERS[n](df) for n, df in batch.items()}
-    updates = master_from_tables(cleaned)
-    merge_master(spark.read.parquet(stored_dir), updates).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    survivors = {n: SPECS[n].dedup_raw(raw_tables[n]) for n in MASTER_INPUTS}
+    for name, df in survivors.items():
+        df.write.mode("overwrite").parquet(f"{state_dir}/survivors/{name}")
+    stored = {n: spark.read.parquet(f"{state_dir}/survivors/{n}") for n in MASTER_INPUTS}
+    master_from_tables({n: SPECS[n].convert(df) for n, df in stored.items()}).write.mode("overwrite").parquet(
+        f"{state_dir}/master"
+    )
+
 
+def upsert_master(spark: SparkSession, state_dir: str, batch: dict[str, DataFrame], new_state_dir: str) -> DataFrame:
+    """Merge a batch of raw rows into the master stored at ``state_dir``.
 
-def store_master(spark: SparkSession, raw_tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Build the master from raw tables and store it as Parquet at ``out_dir``."""
-    cleaned = {n: CLEANERS[n](df) for n, df in raw_tables.items()}
-    master_from_tables(cleaned).write.mode("overwrite").parquet(out_dir)
+    Only titles the batch touches are recomputed: their old survivors and the
+    batch's rows are deduplicated together, their master rows rebuilt, and both
+    swapped into the stored tables by anti join and union (null ids compared
+    null-safely).  The new state is written to ``new_state_dir``, a new version,
+    since a folder cannot be rewritten while it is read; the merged master is
+    returned as read back.  The result equals the master of all rows ever
+    merged, whatever titles a batch touches.
+    """
+    ids = [batch[n].select(F.col(c).alias("__id")) for n, c in MASTER_INPUTS.items() if n in batch]
+    touched = ids[0]
+    for more in ids[1:]:
+        touched = touched.unionByName(more)
+    touched = touched.distinct()
+
+    def is_touched(df: DataFrame, column: str, how: str) -> DataFrame:
+        return df.join(touched, df[column].eqNullSafe(touched["__id"]), how)
+
+    changed = {}
+    for name, column in MASTER_INPUTS.items():
+        old = spark.read.parquet(f"{state_dir}/survivors/{name}")
+        candidates = is_touched(old, column, "left_semi")
+        if name in batch:
+            candidates = candidates.unionByName(batch[name].select(*old.columns))
+        changed[name] = SPECS[name].dedup_raw(candidates)
+        is_touched(old, column, "left_anti").unionByName(changed[name]).write.mode("overwrite").parquet(
+            f"{new_state_dir}/survivors/{name}"
+        )
+    updates = master_from_tables({n: SPECS[n].convert(df) for n, df in changed.items()})
+    current = spark.read.parquet(f"{state_dir}/master")
+    touched_movies = touched.where(F.col("__id").isNotNull()).select(F.col("__id").alias("movie_id"))
+    merge_master(current, updates, touched_movies).write.mode("overwrite").parquet(f"{new_state_dir}/master")
+    return spark.read.parquet(f"{new_state_dir}/master")
 
 
 # ---------------------------------------------------------------- sampled cleaning

@@ -176,3 +176,32 @@ def test_column_bounds_come_from_the_database(spark):
     rows = [(i, None if i % 5 == 0 else i * 3) for i in range(1, 40)]
     jdbc.write_table(spark.createDataFrame(rows, "id int, votes int"), url, "bounds_t", props)
     assert jdbc.column_bounds(spark, url, "bounds_t", "votes", props) == (3, 117)
+
+
+def test_upsert_equals_master_of_all_rows_for_any_split(spark, data_root):
+    from marquee.plans import reports
+
+    sf_dir = os.path.join(data_root, "odd")
+    names = list(pipeline.MASTER_INPUTS)
+    raw = {n: raw_table(spark, sf_dir, n) for n in names}
+    # rows are split at random, so one title's rows land in several batches
+    parts = {n: raw[n].randomSplit([0.5, 0.3, 0.2], seed=11) for n in names}
+    state = fresh_folder(spark, "upsert_state")
+    pipeline.store_master(spark, {n: parts[n][0] for n in names}, state)
+    state2 = fresh_folder(spark, "upsert_state")
+    pipeline.upsert_master(spark, state, {n: parts[n][1] for n in names}, state2)
+    state3 = fresh_folder(spark, "upsert_state")
+    # the last batch carries only credits and ratings
+    got = pipeline.upsert_master(spark, state2, {n: parts[n][2] for n in ["title_principals", "title_ratings"]}, state3)
+    partial = {n: parts[n][0].unionByName(parts[n][1]) for n in names}
+    for n in ["title_principals", "title_ratings"]:
+        partial[n] = partial[n].unionByName(parts[n][2])
+    from marquee.plans.cleaners import CLEANERS
+
+    expected = pipeline.master_from_tables({n: CLEANERS[n](df) for n, df in partial.items()})
+    assert got.count() == got.select("movie_id").distinct().count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    full = pipeline.upsert_master(spark, state3, {n: parts[n][2] for n in ["title_basics", "title_crew", "title_akas"]},
+                                  fresh_folder(spark, "upsert_state"))
+    master = reports.movie_master(spark, sf_dir)
+    assert full.exceptAll(master).count() == 0 and master.exceptAll(full).count() == 0
