@@ -300,13 +300,14 @@ def clean_and_build_master(
 def export_master_by_year(master: DataFrame, out_dir: str) -> None:
     """Write the master with ``release_year``, one folder per year, replacing ``out_dir``.
 
-    Rows are range-partitioned on (release_year, movie_id): each task writes
-    one or two year folders, and a year holding most movies is spread over
-    many tasks instead of landing on one.
+    A rebalance on the year sends each year's rows to few tasks, so each task
+    writes few files, and adaptive execution splits a year that holds most of
+    the movies into advisory-size pieces instead of giving it to one task.
+    Unlike range partitioning, this needs no sampling pass over the master.
     """
     with_year = master.withColumn("release_year", parse_int("year"))
     (
-        with_year.repartitionByRange("release_year", "movie_id")
+        with_year.hint("rebalance", "release_year")
         .write.mode("overwrite")
         .partitionBy("release_year")
         .parquet(out_dir)
