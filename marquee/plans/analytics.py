@@ -397,3 +397,49 @@ def episode_number_gaps(episodes: DataFrame) -> DataFrame:
         - F.col("distinct_episodes")
     )
     return per_season.select("*", missing.alias("missing_episodes")).where(F.col("missing_episodes") > 0)
+
+
+def rating_vote_bands(master: DataFrame) -> DataFrame:
+    """Rated movies per whole-point rating band and order of magnitude of their votes.
+
+    votes_magnitude is the number of decimal digits of the vote count minus
+    one (0 for 1-9 votes, 1 for 10-99, ...), computed exactly from the digits.
+    """
+    rated = master.where(F.col("rating").isNotNull() & F.col("votes").isNotNull())
+    return (
+        rated.select(
+            F.floor("rating").cast("int").alias("rating_band"),
+            (F.length(F.col("votes").cast("string")) - F.lit(1)).cast("int").alias("votes_magnitude"),
+            "rating",
+        )
+        .groupBy("rating_band", "votes_magnitude")
+        .agg(F.count(F.lit(1)).alias("movies"), F.avg("rating").alias("avg_rating"))
+    )
+
+
+# How many interquartile ranges beyond the quartiles a runtime must lie to be an outlier.
+OUTLIER_IQRS = 3.0
+
+
+def runtime_outliers(titles: DataFrame, iqrs: float = OUTLIER_IQRS, accuracy: int = 10000) -> DataFrame:
+    """Movies whose runtime lies far outside their genre's usual range.
+
+    Per single genre, the quartiles of the integer runtimes come from
+    ``percentile_approx`` (one bounded sketch per genre); a movie is an
+    outlier in a genre when its runtime is below Q1 - iqrs*IQR or above
+    Q3 + iqrs*IQR.  The per-genre fences are joined back through
+    ``lookup_join``, so a genre holding most movies does not land on one task.
+    """
+    movies = titles.select(
+        "tconst", F.explode(genre_items()).alias("genre"), parse_int("runtimeMinutes").alias("runtime")
+    ).where(F.col("runtime").isNotNull() & F.col("genre").isNotNull())
+    q = F.percentile_approx("runtime", [0.25, 0.75], accuracy)
+    fences = movies.groupBy("genre").agg(q.alias("q")).select(
+        "genre",
+        (F.col("q")[0] - F.lit(iqrs) * (F.col("q")[1] - F.col("q")[0])).cast("double").alias("low_fence"),
+        (F.col("q")[1] + F.lit(iqrs) * (F.col("q")[1] - F.col("q")[0])).cast("double").alias("high_fence"),
+    )
+    flagged = lookup_join(movies, fences, "genre", "inner")
+    return flagged.where(
+        (F.col("runtime") < F.col("low_fence")) | (F.col("runtime") > F.col("high_fence"))
+    ).select("tconst", "genre", "runtime", "low_fence", "high_fence")

@@ -31,7 +31,7 @@ JOB_SQL: dict[str, str] = {
             "profession_counts", "approx_top_people", "run_throughput", "run_averages",
             "cleaning_run_averages", "latency_stats", "variant_speedup", "order_by_setting",
             "combine_run_logs", "best_setting_per_parameter", "clean_all",
-            "people_without_credits", "credits_by_decade", "episode_number_gaps",
+            "people_without_credits", "credits_by_decade", "episode_number_gaps", "rating_vote_bands",
             "filter_non_blank", "filter_not_null", "filter_equals", "filter_castable", "filter_range",
             "filter_threshold", "drop_columns", "project_rename", "sink_parquet", "join_left_enrich",
             "join_left_first_child", "join_inner", "dedup_key", "dedup_composite_key", "count_rows",

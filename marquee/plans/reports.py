@@ -281,3 +281,14 @@ def credits_by_decade(spark: SparkSession, location: str) -> DataFrame:
 def episode_number_gaps(spark: SparkSession, location: str) -> DataFrame:
     """Series seasons whose episode numbers skip values."""
     return A.episode_number_gaps(clean_episodes(spark, location))
+
+
+def rating_vote_bands(spark: SparkSession, location: str) -> DataFrame:
+    """Rated movies per rating band and vote-count magnitude."""
+    return A.rating_vote_bands(movie_master(spark, location))
+
+
+def runtime_outliers(spark: SparkSession, location: str) -> DataFrame:
+    """Movies whose runtime lies far outside their genre's usual range."""
+    titles = cleaned_columns(spark, location, "title_basics", ["tconst", "runtimeMinutes", "genres"])
+    return A.runtime_outliers(titles)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,33 @@ def test_bernoulli_sample_of_raw_rows_within_bound(spark, sf001):
     k = got.count()
     assert abs(k - n * 0.1) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
     assert got.exceptAll(raw).count() == 0
+
+
+def test_runtime_outliers_against_brute_force(spark, data_root):
+    import os
+
+    from marquee.plans import analytics
+
+    sf_dir = os.path.join(data_root, "odd")
+    titles = reports.clean_titles(spark, sf_dir)
+    got = {(r.tconst, r.genre) for r in analytics.runtime_outliers(titles, iqrs=1.5).collect()}
+    rows = titles.select("tconst", F.explode(A.genre_items()).alias("genre"), "runtimeMinutes").collect()
+    per_genre = {}
+    for r in rows:
+        m = None if r.runtimeMinutes is None else re.fullmatch(r" *([+-]?[0-9]+)(\.[0-9]*)? *", r.runtimeMinutes)
+        if r.genre is None or m is None or not (-(2**31) <= int(m.group(1)) < 2**31):
+            continue
+        per_genre.setdefault(r.genre, []).append((r.tconst, int(m.group(1))))
+
+    def quantile(values, q):
+        # the smallest value with at least q of the values at or below it
+        values = sorted(values)
+        return values[max(0, math.ceil(q * len(values)) - 1)]
+
+    expected = set()
+    for g, items in per_genre.items():
+        vals = [v for _, v in items]
+        q1, q3 = quantile(vals, 0.25), quantile(vals, 0.75)
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        expected |= {(t, g) for t, v in items if v < lo or v > hi}
+    assert got == expected

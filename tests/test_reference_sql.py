@@ -22,7 +22,8 @@ JOBS = {
         "title_cast_list", "director_stats", "dangling_credit_refs", "dangling_episode_parents",
         "duplicate_key_report", "raw_null_profile", "cleaned_null_profile", "title_type_counts",
         "akas_per_title", "region_title_counts", "credit_category_counts", "profession_counts",
-        "approx_top_people", "people_without_credits", "credits_by_decade", "episode_number_gaps")},
+        "approx_top_people", "people_without_credits", "credits_by_decade", "episode_number_gaps",
+        "rating_vote_bands")},
     "run_throughput": metrics.run_throughput_job,
     "run_averages": metrics.run_averages_job,
     "cleaning_run_averages": metrics.cleaning_run_averages_job,
