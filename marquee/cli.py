@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--out", required=True)
     c.add_argument("--format", default="parquet", choices=["parquet", "tsv"])
     c.add_argument("--profile-dir")
+    c.add_argument("--multi-line", action="store_true", help="quoted dump values may span lines")
 
     p = sub.add_parser("publish", help="build the movie master and replace a database table with it")
     p.add_argument("--raw", required=True)
@@ -61,7 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"marquee-{args.command}").getOrCreate()
     if args.command == "clean-all":
         counts = pipeline.clean_all(
-            spark, args.raw, args.out, profile=bool(args.profile_dir), fmt=args.format, profile_dir=args.profile_dir
+            spark, args.raw, args.out, profile=bool(args.profile_dir), fmt=args.format,
+            profile_dir=args.profile_dir, multi_line=args.multi_line,
         )
         counts.show(truncate=False)
     elif args.command == "publish":

@@ -131,15 +131,18 @@ def clean_all(
     profile: bool = False,
     fmt: str = "parquet",
     profile_dir: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Clean and store all seven raw tables; one row of counts per stored table.
 
     With ``profile`` the raw tables' null profile is produced first: stored as
     Parquet at ``profile_dir`` when given, otherwise printed.  Tables that fail
-    to clean are logged and left out of the returned counts.
+    to clean are logged and left out of the returned counts.  ``fmt='tsv'``
+    reads ``<table>.tsv`` dumps; ``multi_line`` is needed only when quoted
+    values span lines, and costs splitting each dump file across tasks.
     """
     out_dir = out_dir or fresh_folder(spark, "cleaned")
-    raw = read_raw_catalog(spark, raw_dir, fmt, multi_line=True)
+    raw = read_raw_catalog(spark, raw_dir, fmt, multi_line=multi_line)
     if profile:
         profiles = [null_profile(df, name) for name, df in raw.items()]
         combined = profiles[0]

@@ -137,7 +137,7 @@ def test_tsv_dumps_give_the_same_master_as_parquet(spark, data_root):
         raw[name] = df.select(*[F.when(F.col(c) == F.lit("\\N"), F.lit(None)).otherwise(F.col(c)).alias(c)
                                 for c in df.columns])
     cleaned = fresh_folder(spark, "cleaned_from_tsv")
-    counts = {r.table_name: r.clean_rows for r in pipeline.clean_all(spark, dumps, cleaned, fmt="tsv").collect()}
+    counts = {r.table_name: r.clean_rows for r in pipeline.clean_all(spark, dumps, cleaned, fmt="tsv", multi_line=True).collect()}
     stored = {n: stored_table(spark, cleaned, n) for n in RAW_TABLES}
     got = pipeline.master_from_tables(stored)
     expected = build_master(*(CLEANERS[n](raw[n]) for n in
