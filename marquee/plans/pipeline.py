@@ -372,16 +372,19 @@ def upsert_master(spark: SparkSession, state_dir: str, batch: dict[str, DataFram
     Only titles the batch touches are recomputed: their old survivors and the
     batch's rows are deduplicated together, their master rows rebuilt, and both
     swapped into the stored tables by anti join and union (null ids compared
-    null-safely).  The new state is written to ``new_state_dir``, a new version,
-    since a folder cannot be rewritten while it is read; the merged master is
+    null-safely).  The touched ids and the recomputed survivors are written
+    once under ``new_state_dir`` and read back by every later step, so nothing
+    is computed twice and lineage stays short.  The new state is a new version
+    (a folder cannot be rewritten while it is read); the merged master is
     returned as read back.  The result equals the master of all rows ever
     merged, whatever titles a batch touches.
     """
     ids = [batch[n].select(F.col(c).alias("__id")) for n, c in MASTER_INPUTS.items() if n in batch]
-    touched = ids[0]
+    touched_ids = ids[0]
     for more in ids[1:]:
-        touched = touched.unionByName(more)
-    touched = touched.distinct()
+        touched_ids = touched_ids.unionByName(more)
+    touched_ids.distinct().write.mode("overwrite").parquet(f"{new_state_dir}/touched")
+    touched = spark.read.parquet(f"{new_state_dir}/touched")
 
     def is_touched(df: DataFrame, column: str, how: str) -> DataFrame:
         return df.join(touched, df[column].eqNullSafe(touched["__id"]), how)
@@ -392,7 +395,8 @@ def upsert_master(spark: SparkSession, state_dir: str, batch: dict[str, DataFram
         candidates = is_touched(old, column, "left_semi")
         if name in batch:
             candidates = candidates.unionByName(batch[name].select(*old.columns))
-        changed[name] = SPECS[name].dedup_raw(candidates)
+        SPECS[name].dedup_raw(candidates).write.mode("overwrite").parquet(f"{new_state_dir}/changed/{name}")
+        changed[name] = spark.read.parquet(f"{new_state_dir}/changed/{name}")
         is_touched(old, column, "left_anti").unionByName(changed[name]).write.mode("overwrite").parquet(
             f"{new_state_dir}/survivors/{name}"
         )
