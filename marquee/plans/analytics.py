@@ -260,10 +260,9 @@ def dangling_credit_refs(
     """Credits naming a title absent from the raw titles or a person absent from people.
 
     Both lookups are left joins against key-distinct sides, so a credit row is
-    never repeated; a title or person holding many credits is routed through a
-    spread over all reducers instead of landing on one (``lookup_join``);
-    ``hot_source`` (such as the raw credits) is where their frequencies are
-    counted.
+    never repeated.  A title or person holding many credits is spread over all
+    reducers instead of landing on one (``lookup_join``); ``hot_source`` (such
+    as the raw credits) is where their frequencies are counted.
     """
     known_titles = (
         raw_titles.where(not_blank("tconst")).select("tconst").distinct()
