@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -21,29 +22,29 @@ from marquee.plans.cleaners import RAW_TABLES
 log = logging.getLogger(__name__)
 
 
-def _root(folder: str) -> str:
-    """The folder as it appears inside listed file paths (scheme removed)."""
+# A URI's scheme and authority ("hdfs://namenode:8020", "s3a://bucket", "file:").
+SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _path_part(folder: str) -> str:
+    """The folder's path without scheme and authority, as listed paths will show it."""
     folder = folder.rstrip("/")
-    if "://" not in folder and not folder.startswith("file:"):
+    if not re.match(SCHEME_AND_AUTHORITY, folder):
         folder = os.path.abspath(folder)
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-        while folder.startswith("//"):
-            folder = folder[1:]
-    elif "://" in folder:
-        folder = folder[folder.index("://") + 1:]
-    return folder
+    return re.sub(SCHEME_AND_AUTHORITY, "", folder) or "/"
 
 
 def listed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """``(table_name, path)`` of every data file below ``folder``.
 
-    ``table_name`` is the first folder level under ``folder``.  Hidden and
-    marker files (names starting with '_' or '.') are never listed, so a folder
-    holding only a success marker holds no data file.  A missing folder gives
-    no rows.
+    ``table_name`` is the first folder level under ``folder``.  Paths are
+    compared without scheme and authority, so however Spark qualifies the
+    folder (``hdfs:///x`` listed as ``hdfs://namenode:8020/x``) the levels line
+    up.  Hidden and marker files (names starting with '_' or '.') are never
+    listed, so a folder holding only a success marker holds no data file.  A
+    missing folder gives no rows.
     """
-    root = _root(folder) + "/"
+    root = _path_part(folder).rstrip("/") + "/"
     try:
         files = (
             spark.read.format("binaryFile")
@@ -54,10 +55,10 @@ def listed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame
         )
     except AnalysisException:
         return spark.createDataFrame([], "table_name string, path string")
-    start = F.locate(root, F.col("path"))
-    rest = F.substr(F.col("path"), start + F.lit(len(root)))
-    return files.where(start > 0).select(F.substring_index(rest, "/", 1).alias("table_name"), "path").where(
-        F.instr(rest, "/") > 0
+    local = F.regexp_replace(F.col("path"), SCHEME_AND_AUTHORITY, "")
+    rest = F.substr(local, F.lit(len(root) + 1))
+    return files.where(F.startswith(local, F.lit(root)) & (F.instr(rest, "/") > 0)).select(
+        F.substring_index(rest, "/", 1).alias("table_name"), "path"
     )
 
 

@@ -205,3 +205,14 @@ def test_upsert_equals_master_of_all_rows_for_any_split(spark, data_root):
                                   fresh_folder(spark, "upsert_state"))
     master = reports.movie_master(spark, sf_dir)
     assert full.exceptAll(master).count() == 0 and master.exceptAll(full).count() == 0
+
+
+def test_completeness_is_the_same_for_any_spelling_of_the_folder(spark, sf001):
+    folder = fresh_folder(spark, "spellings")
+    pipeline.clean_catalog(spark, {"title_crew": raw_table(spark, sf001, "title_crew")}, folder)
+    local = _local(folder)
+    results = []
+    for spelling in (folder, local, "file://" + local, local + "/"):
+        results.append(sorted(tuple(r) for r in catalog.catalog_completeness(spark, spelling).collect()))
+    assert all(r == results[0] for r in results)
+    assert dict(results[0])["title_crew"] is True
