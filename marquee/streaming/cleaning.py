@@ -41,7 +41,7 @@ def raw_stream(
     source_dir: str,
     columns: list[str],
     file_glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = 8,
 ) -> DataFrame:
     """Raw rows of the Parquet files arriving in ``source_dir``, all text."""
     reader = spark.readStream.schema(text_schema(columns)).option("maxFilesPerTrigger", files_per_batch)
@@ -116,6 +116,21 @@ def start_genre_counts(
 # ---------------------------------------------------------------- jobs over a raw location
 
 
+def table_stream(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    """The raw table ``<raw_dir>/<table>.parquet`` as a stream, all text.
+
+    A table stored as one file is picked out of its folder by name; a table
+    stored as a folder of part files is streamed from that folder, so files
+    added to it later arrive as new batches.
+    """
+    path = f"{raw_dir.rstrip('/')}/{table}.parquet"
+    stored = spark.read.parquet(path)
+    single_file = any(f.rstrip("/").endswith(f"/{table}.parquet") for f in stored.inputFiles())
+    if single_file:
+        return raw_stream(spark, raw_dir, stored.columns, file_glob=f"{table}.parquet")
+    return raw_stream(spark, path, stored.columns)
+
+
 def _run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -139,8 +154,7 @@ def clean_table_stream(
     spec = SPECS[table]
     sink_dir = sink_dir or fresh_folder(spark, f"stream_{table}")
     checkpoint_dir = checkpoint_dir or f"{sink_dir}_checkpoint"
-    columns = spark.read.parquet(f"{raw_dir.rstrip('/')}/{table}.parquet").columns
-    raw = raw_stream(spark, raw_dir, columns, file_glob=f"{table}.parquet")
+    raw = table_stream(spark, raw_dir, table)
     _run_to_end(start_clean_stream(raw, spec, sink_dir, checkpoint_dir))
     return spark.read.parquet(sink_dir)
 
@@ -159,8 +173,7 @@ def stream_top_genres(
     """Stream raw titles into running genre counts, then report the top ``k``."""
     prefer_disk_state(spark)
     sink_dir = sink_dir or fresh_folder(spark, "stream_genre_counts")
-    columns = spark.read.parquet(f"{raw_dir.rstrip('/')}/title_basics.parquet").columns
-    raw = raw_stream(spark, raw_dir, columns, file_glob="title_basics.parquet")
+    raw = table_stream(spark, raw_dir, "title_basics")
     _run_to_end(start_genre_counts(raw, TITLES, sink_dir, f"{sink_dir}_checkpoint"))
     counts = spark.read.parquet(sink_dir)
     return counts.orderBy(F.col("count").desc(), F.col("genres").asc_nulls_first()).limit(k)

@@ -52,3 +52,11 @@ def test_stream_top_genres_counts_each_movie_once(spark, sf001):
     batch = reports.top_genres(spark, sf001)
     assert out.count() == batch.count()
     assert [r["count"] for r in out.collect()] == [r["count"] for r in batch.collect()]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf001):
+    raw_dir = fresh_folder(spark, "raw_as_folders")
+    raw_table(spark, sf001, "title_ratings").repartition(3).write.parquet(f"{raw_dir}/title_ratings.parquet")
+    out = S.stream_clean_ratings(spark, raw_dir)
+    batch = reports.clean_ratings(spark, sf001)
+    assert _keys(out, ["tconst"]) == _keys(batch, ["tconst"])
