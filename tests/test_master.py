@@ -65,3 +65,21 @@ def test_names_resolution(spark):
     assert out["tt1"].lead_actor_name == "Ann" and out["tt1"].director_names == "Bo, Ann"
     assert out["tt2"].lead_actor_name is None and out["tt2"].lead_actress_name == "Bo"
     assert out["tt2"].director_names == ""
+
+
+def test_master_ignores_row_order_and_partitioning(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marquee.plans.cleaners import CLEANERS
+    from marquee.sources.tables import raw_table
+
+    sf_dir = os.path.join(data_root, "odd")
+    names = ["title_basics", "title_ratings", "title_crew", "title_principals", "title_akas"]
+    raw = {n: raw_table(spark, sf_dir, n) for n in names}
+    shuffled = {n: df.repartition(7).sortWithinPartitions(F.rand(5)) for n, df in raw.items()}
+    a = build_master(*(CLEANERS[n](raw[n]) for n in names))
+    b = build_master(*(CLEANERS[n](shuffled[n]) for n in names))
+    assert a.count() == a.select("movie_id").distinct().count() == CLEANERS["title_basics"](raw["title_basics"]).count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
