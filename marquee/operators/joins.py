@@ -60,7 +60,9 @@ def lookup_join(
     if hot <= 0:
         return big.join(lookup, key, how)
     spark = big.sparkSession
-    spread = spread or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not spread:
+        setting = str(spark.conf.get("spark.sql.shuffle.partitions", ""))
+        spread = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     source = hot_source if hot_source is not None else big
     hot_keys = F.broadcast(top_keys(source, key, hot, hot_column).withColumn("__hot", F.lit(True)))
     is_hot = F.coalesce(F.col("__hot"), F.lit(False))
