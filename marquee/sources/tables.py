@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.cleaners import CLEANERS, SPECS
+from marquee.sources.text_files import text_schema
 
 
 def table_path(location: str, name: str, suffix: str = ".parquet") -> str:
@@ -16,8 +17,16 @@ def table_path(location: str, name: str, suffix: str = ".parquet") -> str:
 
 
 def raw_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A raw catalogue table stored as Parquet (every column nullable text)."""
-    return spark.read.parquet(table_path(location, name))
+    """A raw catalogue table stored as Parquet (every column nullable text).
+
+    The catalogue tables are read with their known all-text layout, so
+    building a plan launches no job to infer a schema from file footers.
+    Other tables are read with their stored schema.
+    """
+    path = table_path(location, name)
+    if name in SPECS:
+        return spark.read.schema(text_schema(SPECS[name].columns)).parquet(path)
+    return spark.read.parquet(path)
 
 
 def cleaned_table(spark: SparkSession, location: str, name: str) -> DataFrame:

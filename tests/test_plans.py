@@ -62,3 +62,29 @@ def test_no_cross_joins_or_python_in_any_report(spark, sf001):
         text = plan(job(spark, sf001))
         for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert banned not in text, (name, banned)
+
+
+def test_building_plans_runs_no_job(spark, sf001):
+    from marquee.plans import analytics
+
+    for name in ("title_count", "movie_master", "clean_credits", "director_stats", "top_movies_per_year"):
+        getattr(reports, name)(spark, sf001).count()  # read the footers once, outside the measured group
+    sc = spark.sparkContext
+    sc.setJobGroup("plan-building", "building plans only")
+    try:
+        built = [
+            reports.movie_master(spark, sf001),
+            reports.clean_credits(spark, sf001),
+            reports.director_stats(spark, sf001),
+            analytics.top_movies_per_year(reports.movie_master(spark, sf001)),
+        ]
+        assert all(df.columns for df in built)
+        assert list(sc.statusTracker().getJobIdsForGroup("plan-building")) == []
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_master_scans_credits_once(spark, sf001):
+    text = plan(reports.movie_master(spark, sf001))
+    assert text.count("title_principals.parquet") == 1
+    assert text.count("title_basics.parquet") == 1
