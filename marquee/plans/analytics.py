@@ -94,11 +94,21 @@ def genre_counts(titles: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean(column: str) -> Column:
+    """Mean of a decimal-valued double column, summed exactly.
+
+    Ratings are short decimals, so their sum is exact as a decimal and the
+    mean is the correctly rounded double whatever order the rows arrive in;
+    a plain double average can differ in its last bits between runs.
+    """
+    return F.avg(F.col(column).cast("decimal(30,12)")).cast("double")
+
+
 def _rating_summary(grouped) -> DataFrame:
     return grouped.agg(
         F.count(F.lit(1)).alias("movies"),
         F.count("rating").alias("rated"),
-        F.avg("rating").alias("avg_rating"),
+        exact_mean("rating").alias("avg_rating"),
         F.coalesce(F.sum(F.when(F.col("rating").isNotNull(), F.col("votes").cast("bigint"))), F.lit(0))
         .cast("bigint")
         .alias("total_votes"),
@@ -298,7 +308,7 @@ def director_stats(titles: DataFrame, crew: DataFrame, ratings: DataFrame) -> Da
         .agg(
             F.count(F.lit(1)).alias("movies"),
             F.count("movieRating").alias("rated"),
-            F.avg("movieRating").alias("avg_rating"),
+            exact_mean("movieRating").alias("avg_rating"),
             F.coalesce(F.sum(F.col("numVotes").cast("bigint")), F.lit(0)).cast("bigint").alias("total_votes"),
         )
     )
@@ -412,7 +422,7 @@ def rating_vote_bands(master: DataFrame) -> DataFrame:
             "rating",
         )
         .groupBy("rating_band", "votes_magnitude")
-        .agg(F.count(F.lit(1)).alias("movies"), F.avg("rating").alias("avg_rating"))
+        .agg(F.count(F.lit(1)).alias("movies"), exact_mean("rating").alias("avg_rating"))
     )
 
 

@@ -30,27 +30,41 @@ def duckdb_rows(sf_dir: str, sql_name: str):
 def norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    # rows are paired by their exact values first and by coarsely rounded floats second
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    coarse = tuple(round(v, 3) for v in row if isinstance(v, float))
+    return exact, coarse
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def normalised(rows):
     return Counter(tuple(norm(v) for v in r) for r in rows)
 
 
 def compare(df, sf_dir: str, sql_name: str) -> tuple[bool, str]:
+    """Rows must match one to one; floats agree to a relative 1e-9."""
     names, expected = duckdb_rows(sf_dir, sql_name)
     got = [tuple(r) for r in df.collect()]
     if list(df.columns) != names:
         return False, f"columns differ: spark {df.columns} sql {names}"
-    a, b = normalised(got), normalised(expected)
-    if a == b:
+    a = sorted((tuple(norm(v) for v in r) for r in got), key=_sort_key)
+    b = sorted((tuple(norm(v) for v in r) for r in expected), key=_sort_key)
+    if len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)):
         return True, f"{len(got)} rows match"
-    extra = list((a - b).elements())[:5]
-    missing = list((b - a).elements())[:5]
-    return False, f"spark {len(got)} rows, sql {len(expected)}; only spark: {extra}; only sql: {missing}"
+    diff = [(x, y) for x, y in zip(a, b) if not _same(x, y)][:3]
+    return False, f"spark {len(got)} rows, sql {len(expected)}; first differences (spark, sql): {diff}"
