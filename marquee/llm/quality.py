@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import in_batches, stored
+from marquee.llm.tables import TABLE_PART, summed_tables, table_parts
 from marquee.llm.words import Words, as_lists, mix, slices, split_words
 
-BUCKETS, DIMENSIONS, ROWS_PER_CHUNK = 1 << 14, 32, 64
+BUCKETS, DIMENSIONS = 1 << 14, 32
 FEATURES = 2 * DIMENSIONS + 1
 
 
@@ -59,29 +60,12 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for word, near in ((forms[1:][same], forms[:-1][same]), (forms[:-1][same], forms[1:][same])):
             for k in range(2):
                 table += np.bincount(word * DIMENSIONS + places[near, k], signs[near, k], len(table))
-    lists = as_lists(table.astype(np.float32), np.full(BUCKETS // ROWS_PER_CHUNK, ROWS_PER_CHUNK * DIMENSIONS), pa.float32())
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(lists), dtype=np.int32)), lists], names=["chunk", "sums"])
-
-
-def _add_chunks(key, table):
-    sums = np.sum([x.values.to_numpy(zero_copy_only=False) for x in table["sums"]], axis=0, dtype=np.float64)
-    return pa.table({"chunk": pa.array([key[0].as_py()], pa.int32()), "sums": pa.array([sums.astype(np.float32)], pa.list_(pa.float32()))})
+    yield table_parts(table)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The context vector of every bucket, centred and of unit length.
-
-    Partial tables are added in two steps, so that no task reads more than
-    about the square root of the number of partitions.
-    """
-    schema = "chunk int, sums array<float>"
-    parts = in_batches(docs.select("text"), _neighbour_sums, schema)
-    parts = parts.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(64)))
-    some = parts.groupBy("chunk", "group").applyInArrow(_add_chunks, schema)
-    rows = some.groupBy("chunk").applyInArrow(_add_chunks, schema).toPandas()  # BUCKETS x DIMENSIONS numbers
-    table = np.zeros((BUCKETS // ROWS_PER_CHUNK, ROWS_PER_CHUNK * DIMENSIONS))
-    for chunk, sums in zip(rows["chunk"], rows["sums"]):
-        table[chunk] = sums
+    """The context vector of every bucket, centred and of unit length."""
+    table = summed_tables(in_batches(docs.select("text"), _neighbour_sums, TABLE_PART), BUCKETS * DIMENSIONS)
     table = table.reshape(BUCKETS, DIMENSIONS)
     table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
     used = np.abs(table).sum(1) > 0
