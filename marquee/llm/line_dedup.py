@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import stored
+
 WHITE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -36,6 +38,8 @@ def lines_to_drop(docs: DataFrame, id_col: str, text_col: str, min_chars: int, m
         .groupBy(*key).agg(F.count("one").alias("docs"), F.max("id").alias("keeper"))
         .where(F.col("docs") >= min_docs).select(*key, "keeper")
     )
+    # Stored, so that Spark knows its size: it is sent to all tasks if small, and else a line's rows can be split.
+    frequent = stored(frequent, "frequent-lines")
     return lines.join(frequent, key).where("id <> keeper").groupBy("id").agg(F.collect_set("pos").alias("drops"))
 
 
