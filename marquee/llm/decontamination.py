@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.bitmaps import bitmap_of, may_hold
 from marquee.llm.storage import in_batches, stored
 from marquee.llm.words import as_lists, distinct_pairs, mix, shingles, slices, split_words
 
-FILTER_BITS = 24
 MOST_COORDINATES = 256
 
 
@@ -46,8 +46,7 @@ def _known_shingles(size: int, bitmap):
         known = bitmap.value
         for batch in slices(batches):
             hashes, owner = shingles(split_words(batch.column("text")), size)
-            bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            hit = (known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            hit = may_hold(known, hashes)
             owner, hashes, _ = distinct_pairs(owner[hit], hashes[hit])
             counts = np.bincount(owner, minlength=batch.num_rows)
             some = counts > 0
@@ -122,15 +121,7 @@ def find_benchmark_items(
         .where("size(shingles) > 0"),
         "item-shingles",
     )
-    bit = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
-    words = (
-        item_sets.select(F.explode("shingles").alias("shingle"))
-        .groupBy(F.shiftright(bit, 3).cast("int").alias("byte"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(shingle, {64 - FILTER_BITS}) & 7 as int))")).alias("bits"))
-        .toPandas()  # at most 2 ** (FILTER_BITS - 3) rows, whatever the number of items
-    )
-    bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    bitmap[words["byte"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint8)
+    bitmap = bitmap_of(item_sets.select(F.explode("shingles")))
     smallest = item_sets.agg(F.min(F.size("shingles"))).first()[0] or 1
     spark = docs.sparkSession
     doc_sets = stored(

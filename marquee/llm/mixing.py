@@ -51,23 +51,28 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
 def draw_blocks(words: np.ndarray, target: float, rng: np.random.Generator) -> np.ndarray:
     """Places of the blocks to take, in random order within each pass.
 
-    Whole passes come first; the last pass takes permuted blocks that still
-    fit, and then one more if that ends nearer to the target.
+    Whole passes come first.  The last pass takes permuted blocks that still
+    fit, and one more if that ends nearer to the target; of a few permutations
+    the one that ends nearest counts, which matters for sources of few documents.
     """
     total = int(words.sum())
     if not total:
         return np.zeros(0, np.int64)
     passes = int(target / total + 1e-9)
-    left, order = target - passes * total, rng.permutation(len(words))
-    part, skipped = [], []
-    for i in order:
-        if words[i] <= left:
-            part.append(i)
-            left -= words[i]
-        else:
-            skipped.append(i)
-    if skipped and (last := min(skipped, key=lambda i: words[i])) is not None and words[last] - left < left:
-        part.append(last)
+    part, nearest = [], float("inf")
+    for _ in range(16):
+        left, taken, skipped = target - passes * total, [], []
+        for i in rng.permutation(len(words)):
+            if words[i] <= left:
+                taken.append(i)
+                left -= words[i]
+            else:
+                skipped.append(i)
+        if skipped and (last := min(skipped, key=lambda i: words[i])) is not None and words[last] - left < left:
+            taken.append(last)
+            left -= words[last]
+        if abs(left) < nearest:
+            part, nearest = taken, abs(left)
     return np.concatenate([*(rng.permutation(len(words)) for _ in range(passes)), np.array(part, np.int64)]).astype(np.int64)
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.bitmaps import bitmap_of, may_hold
 from marquee.llm.storage import in_batches, stored
 from marquee.llm.words import as_lists, distinct_pairs, mix, shingles, slices, split_words
 
@@ -171,20 +172,26 @@ def near_duplicate_groups(
         "dart-signatures",
     )
     same = ["set_a", "set_b"]
-    leaders = prints.groupBy(*same).agg(F.min("id").alias("group"))
+    # Stored, so that Spark can split the rows of a set that very many texts have.
+    leaders = stored(prints.groupBy(*same).agg(F.min("id").alias("group")), "set-leaders")
     members = stored(prints.select("id", *same).join(leaders, same).select("id", "group"), "equal-sets")
     distinct = prints.join(members.where("id = group").select("id").distinct(), "id", "left_semi")
     slots = distinct.select("id", F.explode("bands").alias("band"))
     shared = slots.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     slots = stored(slots.join(shared.select("band"), "band"), "shared-bands")
     labels = stored(slots.select("id", F.col("id").alias("group")).distinct(), "group-labels")
-    sets = stored(prints.join(labels.select("id"), "id", "left_semi").select("id", "shingles", "counts").dropDuplicates(["id"]), "candidate-sets")
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap_of(labels.select(F.xxhash64("id"))))
+    candidates = in_batches(
+        prints.select("id", "shingles", "counts", F.xxhash64("id").alias("hash")), _candidates(wanted), "id long, shingles array<int>, counts array<int>"
+    )
+    sets = stored(candidates.join(labels.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
     turn = 0
     while True:
         links = stored(_links(slots, labels, sets, turn, similarity, weighting), "links")
-        if links.isEmpty():
+        if turn and links.isEmpty():
             break
         labels = _merged(labels, links)
+        slots = stored(_open_bands(slots, labels), "shared-bands")
         turn += 1
     groups = members.join(labels.select(F.col("id").alias("group"), F.col("group").alias("root")), "group", "left")
     result = groups.select(F.col("id").alias(id_col), F.coalesce("root", "group").alias("group_id"))
@@ -192,19 +199,35 @@ def near_duplicate_groups(
     return result.unionByName(unnamed)
 
 
+def _open_bands(slots: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of bands whose texts lie in several groups."""
+    several = slots.join(labels, "id").groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return slots.join(several.select("band"), "band")
+
+
+def _candidates(wanted):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = may_hold(wanted.value, batch.column("hash").to_numpy().view(np.uint64))
+            yield batch.select(["id", "shingles", "counts"]).filter(pa.array(some))
+
+    return run
+
+
 def _links(slots: DataFrame, labels: DataFrame, sets: DataFrame, turn: int, similarity: float, weighting: str) -> DataFrame:
     """Verified links between each band's leader and its texts of other groups.
 
-    The first turn's leader is the smallest id, which many bands share, so that
-    few pairs are compared.  Later turns pick leaders in other orders.
+    In the first turn a band's leader is its smallest id, and a text meets only
+    the smallest of its bands' leaders: one pair per text settles most bands.
+    Later turns have few bands left; there a text meets every leader, and bands
+    pick two in changing orders.
     """
     here = slots.join(labels, "id")
-    order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "id", "band")
-    heads = here.groupBy("band").agg(
-        F.min_by(F.struct("id", "group"), order).alias("head"), F.min("group").alias("low"), F.max("group").alias("high")
-    )
-    heads = heads.where("low < high").select("band", F.col("head.id").alias("a"), F.col("head.group").alias("ga"))
-    pairs = here.join(heads, "band").where("group <> ga").select("a", F.col("id").alias("b")).distinct()
+    orders = [F.col("id")] if turn == 0 else [F.xxhash64(F.lit(2 * turn + k), "id", "band") for k in range(2)]
+    heads = here.groupBy("band").agg(F.array(*[F.min_by(F.struct("id", "group"), order) for order in orders]).alias("heads"))
+    heads = heads.select("band", F.explode(F.array_distinct("heads")).alias("head")).select("band", F.col("head.id").alias("a"), F.col("head.group").alias("ga"))
+    pairs = here.join(heads, "band").where("group <> ga").select("a", F.col("id").alias("b"))
+    pairs = pairs.distinct() if turn else pairs.groupBy("b").agg(F.min("a").alias("a"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"), F.col("counts").alias("ca"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"), F.col("counts").alias("cb"))
     both = pairs.join(right, "b").join(left, "a")
