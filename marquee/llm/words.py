@@ -26,7 +26,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text (one text at
     least), which bounds a task's memory whatever the length of the texts."""
     for batch in batches:
@@ -36,6 +36,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass
