@@ -64,75 +64,24 @@ def column_values(df: DataFrame, table_name: str) -> DataFrame:
     ).select(F.lit(table_name).alias("table_name"), "p.column_name", "p.v")
 
 
-def approx_distinct_profile(
-    tables: dict[str, DataFrame], rsd: float = 0.01, exact_below: int = 10000
-) -> DataFrame:
+def approx_distinct_profile(tables: dict[str, DataFrame], log_size: int = 15) -> DataFrame:
     """Per table and column, the approximate number of distinct non-null values.
 
     Every table is unpivoted to ``(table, column, value)`` inside its tasks and
-    one HyperLogLog++ sketch (relative standard deviation ``rsd``) is kept per
-    column, in a single aggregate over all tables; sketches merge map-side,
-    so memory per task is fixed however many values a column holds.
-
-    A sketch can be off by one or two at small counts (two values sharing a
-    register), which is a large relative error there.  Columns the sketch puts
-    below ``exact_below`` are therefore counted exactly in a second pass that
-    reads only those columns; with so few distinct values, that shuffle is
-    small however large the table.  A column with no value gives 0.
+    one HyperLogLog sketch of ``2 ** log_size`` registers is kept per column, in a
+    single lazy aggregate over all tables; sketches merge map-side, so memory
+    per task is fixed however many values a column holds.  A letter before each
+    value makes '' count too.  A column with no value gives 0.
     """
     spark = next(iter(tables.values())).sparkSession
     frames = [column_values(df, name) for name, df in tables.items()]
     pairs = frames[0]
     for f in frames[1:]:
         pairs = pairs.unionByName(f)
-    sketched = {
-        (r.table_name, r.column_name): r.d
-        for r in pairs.groupBy("table_name", "column_name")
-        .agg(F.approx_count_distinct("v", rsd).alias("d"))
-        .collect()
-    }
-    small: dict[str, list[str]] = {}
-    for (t, c), d in sketched.items():
-        if d < exact_below:
-            small.setdefault(t, []).append(c)
-    estimates = spark.createDataFrame(
-        [(t, c, int(sketched.get((t, c), 0))) for t, df in tables.items() for c in df.columns],
-        "table_name string, column_name string, distinct_approx bigint",
-    )
-    if not small:
-        return estimates
-    exact_frames = [column_values(tables[t].select(*[F.col(f"`{c}`") for c in cols]), t) for t, cols in small.items()]
-    values = exact_frames[0]
-    for f in exact_frames[1:]:
-        values = values.unionByName(f)
-    exact = (
-        values.where(F.col("v").isNotNull())
-        .select("table_name", "column_name", "v")
-        .distinct()
-        .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("exact"))
+    sketched = pairs.groupBy("table_name", "column_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), "v"), log_size)).alias("found")
     )
-    return estimates.join(exact, ["table_name", "column_name"], "left").select(
-        "table_name",
-        "column_name",
-        F.coalesce(F.col("exact"), F.col("distinct_approx")).cast("bigint").alias("distinct_approx"),
-    )
-
-
-def duplicate_key_report(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
-    """Key repetition in a table, before any cleaning.
-
-    One row: total_rows, distinct_keys, repeated_keys (key values held by more
-    than one row) and exact_copies (rows minus distinct whole rows).  Nulls are
-    one value.  Two aggregates: whole rows are counted first (exact copies
-    collapse map-side), then those counts are rolled up per key.
-    """
-    whole = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = whole.groupBy(*[F.col(f"`{k}`") for k in key]).agg(
-        F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__whole")
+    names = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string")
+    return names.join(sketched, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("found", F.lit(0)).cast("bigint").alias("distinct_approx")
     )
-    return per_key.agg(
-        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
-        F.count_if(F.col("__rows") > 1).cast("bigint").alias("repeated_keys"),
-        F.coalesce(F.sum(F.col("__rows") - F.col("__whole")), F.lit(0)).cast("bigint").alias("exact_copies"),
-    ).select(F.lit(table_name).alias("table_name"), "*")

@@ -107,7 +107,7 @@ def clean_catalog(
         if len(outcome) == 3:
             result.counts.append(outcome)
         else:
-            result.failures[outcome[0]] = str(outcome[1]).splitlines()[0][:300]
+            result.failures[outcome[0]] = str(outcome[1])
     return result
 
 
@@ -151,7 +151,7 @@ def clean_all(
         if profile_dir:
             combined.write.mode("overwrite").parquet(profile_dir)
         else:
-            combined.orderBy("table_name", "column_name").show(200, truncate=False)
+            combined.orderBy("table_name", "column_name").show(sum(len(df.columns) for df in raw.values()), truncate=False)
     result = clean_catalog(spark, raw, out_dir)
     return spark.createDataFrame(sorted(result.counts), CLEAN_REPORT_SCHEMA)
 
@@ -448,7 +448,7 @@ def timed_publish_run(
     run_log = run_log or fresh_folder(spark, "pipeline_runs")
     try:
         tables = load_or_clean_tables(spark, raw_dir, fresh_folder(spark, "cleaned"))
-        result = publish_tables(spark, tables, url, table, properties)
+        result = publish_tables(spark, tables, url, jdbc.quoted(spark, url, table), properties)
         secs = result.seconds
         row = (test_id, parameter, value, secs, result.rows,
                result.rows / secs if secs > 0 else 0.0, True, table)

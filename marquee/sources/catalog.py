@@ -129,7 +129,7 @@ def load_catalog(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
             df.limit(1).count()
             tables[name] = df
         except Exception as err:  # unreadable folder: report and go on
-            failures[name] = str(err).splitlines()[0][:300]
+            failures[name] = str(err)
             log.warning("skipping unreadable table folder %s: %s", name, failures[name])
     return tables, failures
 
@@ -146,5 +146,5 @@ def cleaned_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
         try:
             counted.append((name, df.count()))
         except Exception as err:  # corrupt data file found while counting
-            log.warning("skipping table %s: %s", name, str(err).splitlines()[0][:300])
+            log.warning("skipping table %s: %s", name, err)
     return spark.createDataFrame(counted, "table_name string, rows bigint")

@@ -71,9 +71,21 @@ def write_tsv(df: DataFrame, path: str) -> None:
     )
 
 
+EXACT_TEXT = {
+    "escape": '"',
+    "nullValue": DUMP_NULL,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write comma-separated text with one header line per file, replacing ``path``."""
-    df.write.mode("overwrite").options(header=True, escape='"').csv(path)
+    """Write comma-separated text with one header line per file, replacing ``path``.
+
+    Text is kept exactly: outer spaces, empty text (written ``""``), quotes and
+    line breaks.  A null is an unquoted ``\\N``.
+    """
+    df.write.mode("overwrite").options(header=True, **EXACT_TEXT).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
@@ -83,7 +95,7 @@ def read_csv_typed(spark: SparkSession, path: str, types: dict[str, str]) -> Dat
     with and without an optional column read back with one shape.  Typing uses
     ``try_cast``: a value that does not parse becomes null instead of failing.
     """
-    raw = spark.read.options(header=True, escape='"').csv(path)
+    raw = spark.read.options(header=True, multiLine=True, **EXACT_TEXT).csv(path)
     present = set(raw.columns)
     cols = []
     for name, dtype in types.items():

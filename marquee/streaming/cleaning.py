@@ -41,10 +41,13 @@ def raw_stream(
     source_dir: str,
     columns: list[str],
     file_glob: str | None = None,
-    files_per_batch: int = 8,
+    batch_bytes: int = 16 << 30,
 ) -> DataFrame:
-    """Raw rows of the Parquet files arriving in ``source_dir``, all text."""
-    reader = spark.readStream.schema(text_schema(columns)).option("maxFilesPerTrigger", files_per_batch)
+    """Raw rows of the Parquet files arriving in ``source_dir``, all text.
+
+    A micro-batch takes about ``batch_bytes`` of files, however many they are.
+    """
+    reader = spark.readStream.schema(text_schema(columns)).option("maxBytesPerTrigger", batch_bytes)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir)
