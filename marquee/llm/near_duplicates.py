@@ -10,7 +10,8 @@ shingles times coordinates.
 Signatures are cut into bands.  Texts that share a band are compared with one
 leader of that band, exactly, on their shingle sets.  Links found that way form
 the groups.  Bands whose texts still lie in several groups are compared again
-with new leaders until a whole pass adds no link.
+with new leaders until a whole pass adds no link.  A leader that has met its
+whole band leaves it, so no pair meets twice in a band and small bands run out.
 """
 
 from __future__ import annotations
@@ -187,10 +188,13 @@ def near_duplicate_groups(
     sets = stored(candidates.join(labels.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
     turn = 0
     while True:
-        links = stored(_links(slots, labels, sets, turn, similarity, weighting), "links")
+        heads = stored(_leaders(slots, labels, turn), "leaders")
+        links = stored(_links(slots, labels, heads, sets, turn, similarity, weighting), "links")
         if turn and links.isEmpty():
             break
         labels = _merged(labels, links)
+        if turn:
+            slots = slots.join(heads.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
         slots = stored(_open_bands(slots, labels), "shared-bands")
         turn += 1
     groups = members.join(labels.select(F.col("id").alias("group"), F.col("group").alias("root")), "group", "left")
@@ -214,19 +218,24 @@ def _candidates(wanted):
     return run
 
 
-def _links(slots: DataFrame, labels: DataFrame, sets: DataFrame, turn: int, similarity: float, weighting: str) -> DataFrame:
-    """Verified links between each band's leader and its texts of other groups.
+def _leaders(slots: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Each band's leaders ``a`` and their groups ``ga``: first its smallest id, later two texts in changing orders."""
+    orders = [F.col("id")] if turn == 0 else [F.xxhash64(F.lit(2 * turn + k), "id", "band") for k in range(2)]
+    heads = slots.join(labels, "id").groupBy("band").agg(F.array(*[F.min_by(F.struct("id", "group"), order) for order in orders]).alias("heads"))
+    heads = heads.select("band", F.explode(F.array_distinct("heads")).alias("head"))
+    return heads.select("band", F.col("head.id").alias("a"), F.col("head.group").alias("ga"))
+
 
-    In the first turn a band's leader is its smallest id, and a text meets only
-    the smallest of its bands' leaders: one pair per text settles most bands.
-    Later turns have few bands left; there a text meets every leader, and bands
-    pick two in changing orders.
+def _links(
+    slots: DataFrame, labels: DataFrame, heads: DataFrame, sets: DataFrame, turn: int, similarity: float, weighting: str
+) -> DataFrame:
+    """Verified links between each band's leaders and its texts of other groups.
+
+    In the first turn a text meets only the smallest of its bands' leaders: one
+    pair per text settles most bands.  Later turns have few bands left; there a
+    text meets every leader.
     """
-    here = slots.join(labels, "id")
-    orders = [F.col("id")] if turn == 0 else [F.xxhash64(F.lit(2 * turn + k), "id", "band") for k in range(2)]
-    heads = here.groupBy("band").agg(F.array(*[F.min_by(F.struct("id", "group"), order) for order in orders]).alias("heads"))
-    heads = heads.select("band", F.explode(F.array_distinct("heads")).alias("head")).select("band", F.col("head.id").alias("a"), F.col("head.group").alias("ga"))
-    pairs = here.join(heads, "band").where("group <> ga").select("a", F.col("id").alias("b"))
+    pairs = slots.join(labels, "id").join(heads, "band").where("group <> ga").select("a", F.col("id").alias("b"))
     pairs = pairs.distinct() if turn else pairs.groupBy("b").agg(F.min("a").alias("a"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"), F.col("counts").alias("ca"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"), F.col("counts").alias("cb"))
