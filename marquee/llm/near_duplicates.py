@@ -10,8 +10,9 @@ shingles times coordinates.
 Signatures are cut into bands.  Texts that share a band are compared with one
 leader of that band, exactly, on their shingle sets.  Links found that way form
 the groups.  Bands whose texts still lie in several groups are compared again
-with new leaders until a whole pass adds no link.  A leader that has met its
-whole band leaves it, so no pair meets twice in a band and small bands run out.
+with new leaders while that links many texts.  In the bands then left, every
+text outside the largest group meets all others, many at a time within a task,
+so texts that share a band are never left uncompared and no pairs are stored.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ from marquee.llm.words import as_lists, distinct_pairs, mix, shingles, slices, s
 # Odd 64-bit constants that keep the hashes for arrival, weight and coordinate apart.
 _ARRIVAL, _WIDTH, _SLOT = (np.uint64(x) for x in (0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7, 0xA0761D6478BD642F))
 
+# Shingles on either side of a cell of texts that meet in one task; each text counts as so many more.
+CELL, PER_TEXT = 1 << 20, 256
+
 
 def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
@@ -186,17 +191,16 @@ def near_duplicate_groups(
         prints.select("id", "shingles", "counts", F.xxhash64("id").alias("hash")), _candidates(wanted), "id long, shingles array<int>, counts array<int>"
     )
     sets = stored(candidates.join(labels.select("id"), "id", "left_semi").dropDuplicates(["id"]), "candidate-sets")
-    turn = 0
-    while True:
+    turn, left = 0, 1
+    while left:
         heads = stored(_leaders(slots, labels, turn), "leaders")
         links = stored(_links(slots, labels, heads, sets, turn, similarity, weighting), "links")
-        if turn and links.isEmpty():
-            break
         labels = _merged(labels, links)
-        if turn:
-            slots = slots.join(heads.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
         slots = stored(_open_bands(slots, labels), "shared-bands")
-        turn += 1
+        turn, left = turn + 1, slots.count()
+        if links.count() * 20 < left:
+            labels = _merged(labels, stored(_remaining_links(slots, labels, sets, similarity, weighting), "links"))
+            break
     groups = members.join(labels.select(F.col("id").alias("group"), F.col("group").alias("root")), "group", "left")
     result = groups.select(F.col("id").alias(id_col), F.coalesce("root", "group").alias("group_id"))
     unnamed = source.where("id is null").select(F.col("id").alias(id_col), F.lit(None).cast("long").alias("group_id"))
@@ -246,6 +250,75 @@ def _links(
     return both.where(common >= similarity * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
+def _remaining_links(slots: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, weighting: str) -> DataFrame:
+    """Links that connect all similar texts that share a band and lie in different groups.
+
+    In each band the texts outside its largest group lead, and meet every text.
+    Leaders and texts are dealt into cells of bounded size, so a band that very
+    many texts share is spread over many tasks.
+    """
+    size = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n) if weighting == "count" else F.size("shingles")
+    texts = stored(slots.join(labels, "id").join(sets.select("id", (size + PER_TEXT).alias("cost")), "id"), "open-bands")
+    bands = (
+        texts.groupBy("band", "group").agg(F.sum("cost").alias("cost"))
+        .groupBy("band").agg(
+            F.max_by("group", F.struct("cost", "group")).alias("largest"),
+            F.ceil(F.sum("cost") / CELL).alias("parts"),
+            F.ceil((F.sum("cost") - F.max("cost")) / CELL).alias("lead_parts"),
+        )
+    )
+    texts = texts.join(bands, "band")
+    one_of = lambda parts: F.pmod(F.xxhash64("id", "band"), F.col(parts))
+    each_of = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+    leading = texts.where("group <> largest").select(
+        "id", "group", "band", F.lit(True).alias("leads"), one_of("lead_parts").alias("lead_part"), each_of("parts").alias("part")
+    )
+    meeting = texts.select(
+        "id", "group", "band", F.lit(False).alias("leads"), each_of("lead_parts").alias("lead_part"), one_of("parts").alias("part")
+    )
+    cells = leading.union(meeting).join(sets, "id").groupBy("band", "lead_part", "part")
+    return cells.applyInArrow(_cell_links(similarity, weighting), "a long, b long")
+
+
+def _elements(cell: pa.Table, weighting: str) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' shingles and where each text's begin; a weighted shingle is there once per occurrence, numbered."""
+    lists = cell.column("shingles").combine_chunks()
+    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])
+    if weighting == "count":
+        counts = cell.column("counts").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        values = (np.repeat(values, counts) << 32) + np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
+        starts = ends[starts]
+    return values, starts
+
+
+def _cell_links(similarity: float, weighting: str):
+    def run(cell: pa.Table) -> pa.Table:
+        leaders, texts = cell.filter(cell["leads"]), cell.filter(pc.invert(cell["leads"]))
+        values, starts = _elements(leaders, weighting)
+        order = np.argsort(values, kind="stable")
+        owner, values = np.repeat(np.arange(leaders.num_rows), np.diff(starts))[order], values[order]
+        sizes, ids, groups = np.diff(starts), leaders["id"].to_numpy(), leaders["group"].to_numpy()
+        found, roots = [], groups.copy()
+        wanted, starts = _elements(texts, weighting)
+        low, high = np.searchsorted(values, wanted), np.searchsorted(values, wanted, "right")
+        for k, (text, group) in enumerate(zip(texts["id"].to_pylist(), texts["group"].to_pylist())):
+            first, last = low[starts[k] : starts[k + 1]], high[starts[k] : starts[k + 1]]
+            runs = last - first
+            at = np.arange(runs.sum()) + np.repeat(first - np.cumsum(runs) + runs, runs)
+            common = np.bincount(owner[at], minlength=len(ids))
+            near = np.flatnonzero((common >= similarity * (sizes + len(first) - common)) & (groups != group))
+            # One link to each set of leaders not connected so far connects them all.
+            connected, one = np.unique(roots[near], return_index=True)
+            found += [(leader, text) for leader in ids[near[one]].tolist()]
+            if len(connected) > 1:
+                roots[np.isin(roots, connected)] = connected[0]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return run
+
+
 def _weighted_links(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

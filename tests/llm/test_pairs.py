@@ -4,6 +4,9 @@ import hashlib
 import itertools
 import random
 
+import pytest
+
+from marquee.llm import near_duplicates
 from marquee.llm.decontamination import find_benchmark_items
 from marquee.llm.line_dedup import drop_shared_lines, line_dedup_digest
 from marquee.llm.near_duplicates import near_duplicate_groups
@@ -48,6 +51,23 @@ def test_groups_match_brute_force(documents):
     assert [found[k] for k in range(len(texts))] == brute_groups(texts)
 
 
+@pytest.mark.parametrize("weighting", ["presence", "count"])
+def test_many_texts_just_under_the_threshold(documents, monkeypatch, weighting):
+    """One made-up text with many edited copies, most of them too different to link, dealt over several cells."""
+    monkeypatch.setattr(near_duplicates, "CELL", 8000)
+    rng = random.Random(7)
+    words, texts = [f"w{k}" for k in range(150)], []
+    for _ in range(120):
+        copy = list(words)
+        for at in rng.sample(range(150), rng.randint(1, 7)):
+            copy[at] = f"x{rng.random()}"
+        texts.append(" ".join(copy))
+    groups = brute_groups(texts)
+    found = {r.doc_id: r.group_id for r in near_duplicate_groups(documents(texts), weighting=weighting).collect()}
+    assert 10 < len(set(groups)) < 110
+    assert [found[k] for k in range(len(texts))] == groups
+
+
 def test_weights_tell_repetition_apart(documents):
     texts = ["a b c d e " * 40, "a b c d e " * 4, "a b c d e " * 40]
     groups = lambda **o: [r.group_id for r in near_duplicate_groups(documents(texts), **o).orderBy("doc_id").collect()]
