@@ -47,6 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("publish", help="build the movie master and replace a database table with it")
     p.add_argument("--raw", required=True)
     p.add_argument("--cleaned", required=True)
+    for command in (c, p):
+        command.add_argument("--quote", default='"', help="quote character of the dumps; empty for none")
+    p.add_argument("--format", default="parquet", choices=["parquet", "tsv"])
     p.add_argument("--url")
     p.add_argument("--table", default="movie_master")
     p.add_argument("--user")
@@ -63,13 +66,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "clean-all":
         counts = pipeline.clean_all(
             spark, args.raw, args.out, profile=bool(args.profile_dir), fmt=args.format,
-            profile_dir=args.profile_dir, multi_line=args.multi_line,
+            profile_dir=args.profile_dir, multi_line=args.multi_line, quote=args.quote,
         )
         counts.show(truncate=False)
     elif args.command == "publish":
         props = {k: v for k, v in (("user", args.user), ("password", args.password), ("driver", args.driver)) if v}
         back = pipeline.publish_master(spark, args.raw, args.cleaned, url=args.url, table=args.table,
-                                       properties=props or None)
+                                       properties=props or None, fmt=args.format, quote=args.quote)
         print(f"published {back.count()} rows to {args.table}")
     else:
         _report_jobs()[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)

@@ -3,9 +3,11 @@
 ``lookup_join`` joins a large table to a lookup side that holds at most one
 row per key (titles, people, series).  The ``hot`` most frequent keys are
 found with one map-side-combined count and a top-k, nothing collected to the
-driver.  Rows with a hot key get a salt, a hash of the row spread over every
-shuffle partition, and only the hot keys' lookup rows are repeated once per
-salt: at most ``hot`` x partitions extra lookup rows, a fixed bound.  It is a
+driver.  There are as many of them as salts, so every key that holds more than
+one partition's share of the rows is among them.  Rows with a hot key, or with
+a null key (which matches nothing), get a salt, a hash of the row spread over
+every shuffle partition, and only the hot keys' lookup rows are repeated once
+per salt: at most ``hot`` x partitions extra lookup rows.  It is a
 single shuffle join, so the large side is read once, and a key holding a
 third of all rows is split evenly over all reducers instead of landing on one.
 
@@ -20,11 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Number of most frequent keys whose rows are spread by salting.
-HOT_KEYS = 100
 
-
-def top_keys(df: DataFrame, key: str, hot: int = HOT_KEYS, column: str | None = None) -> DataFrame:
+def top_keys(df: DataFrame, key: str, hot: int, column: str | None = None) -> DataFrame:
     """The ``hot`` most frequent non-null values of ``column`` (default ``key``), named ``key``."""
     c = F.col(column or key)
     return (
@@ -44,7 +43,7 @@ def lookup_join(
     how: str = "left",
     hot_source: DataFrame | None = None,
     hot_column: str | None = None,
-    hot: int = HOT_KEYS,
+    hot: int | None = None,
     spread: int | None = None,
 ) -> DataFrame:
     """``big.join(lookup, key, how)`` with the most frequent keys salted.
@@ -52,24 +51,24 @@ def lookup_join(
     ``lookup`` must hold at most one row per ``key``; ``how`` is 'inner' or
     'left'.  ``hot_source``/``hot_column`` name where key frequencies are
     counted (default: ``big`` itself).  ``spread`` is the number of salts
-    (default: the session's shuffle partitions).  With ``hot=0`` this is the
-    plain join.
+    (default: the session's shuffle partitions), ``hot`` the number of keys to
+    salt (default: ``spread``).  With ``hot=0`` this is the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    if hot <= 0:
+    if hot is not None and hot <= 0:
         return big.join(lookup, key, how)
     spark = big.sparkSession
     if not spread:
         setting = str(spark.conf.get("spark.sql.shuffle.partitions", ""))
         spread = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     source = hot_source if hot_source is not None else big
-    hot_keys = F.broadcast(top_keys(source, key, hot, hot_column).withColumn("__hot", F.lit(True)))
+    hot_keys = F.broadcast(top_keys(source, key, hot or spread, hot_column).withColumn("__hot", F.lit(True)))
     is_hot = F.coalesce(F.col("__hot"), F.lit(False))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
     salted_big = (
         big.join(hot_keys, key, "left")
-        .withColumn("__salt", F.when(is_hot, F.pmod(row_hash, F.lit(spread))).otherwise(F.lit(0)).cast("int"))
+        .withColumn("__salt", F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, F.lit(spread))).otherwise(F.lit(0)).cast("int"))
         .drop("__hot")
     )
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))

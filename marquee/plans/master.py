@@ -142,7 +142,7 @@ def master_with_names(master: DataFrame, people: DataFrame, hot_source: DataFram
     director names keep the original order.  A person who leads or directs a
     large share of all movies is spread over all reducers (``lookup_join``);
     ``hot_source`` (any table with an ``nconst`` column, such as the raw
-    credits) is where frequent people are counted.
+    credits and directors) is where frequent people are counted.
     """
     names = people.select("nconst", "primaryName")
     ref = "struct<role:string,pos:int,nconst:string,title:string>"

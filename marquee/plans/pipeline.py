@@ -112,15 +112,16 @@ def clean_catalog(
 
 
 def read_raw_catalog(
-    spark: SparkSession, raw_dir: str, fmt: str = "parquet", multi_line: bool = False
+    spark: SparkSession, raw_dir: str, fmt: str = "parquet", multi_line: bool = False, quote: str = '"'
 ) -> dict[str, DataFrame]:
     """The seven raw tables from ``raw_dir``, as Parquet or as ``<table>.tsv`` dumps.
 
     Dumps are read with every column as nullable text and ``\\N`` as null;
-    ``multi_line`` allows quoted values that span lines (see ``read_tsv``).
+    ``multi_line`` allows quoted values that span lines, and ``quote=''`` reads
+    dumps that quote nothing (see ``read_tsv``).
     """
     if fmt == "tsv":
-        return {n: read_tsv(spark, f"{raw_dir.rstrip('/')}/{n}.tsv", multi_line=multi_line) for n in RAW_TABLES}
+        return {n: read_tsv(spark, f"{raw_dir.rstrip('/')}/{n}.tsv", quote=quote, multi_line=multi_line) for n in RAW_TABLES}
     return {n: raw_table(spark, raw_dir, n) for n in RAW_TABLES}
 
 
@@ -132,6 +133,7 @@ def clean_all(
     fmt: str = "parquet",
     profile_dir: str | None = None,
     multi_line: bool = False,
+    quote: str = '"',
 ) -> DataFrame:
     """Clean and store all seven raw tables; one row of counts per stored table.
 
@@ -139,10 +141,11 @@ def clean_all(
     Parquet at ``profile_dir`` when given, otherwise printed.  Tables that fail
     to clean are logged and left out of the returned counts.  ``fmt='tsv'``
     reads ``<table>.tsv`` dumps; ``multi_line`` is needed only when quoted
-    values span lines, and costs splitting each dump file across tasks.
+    values span lines, and costs splitting each dump file across tasks;
+    ``quote=''`` is for dumps that quote nothing.
     """
     out_dir = out_dir or fresh_folder(spark, "cleaned")
-    raw = read_raw_catalog(spark, raw_dir, fmt, multi_line=multi_line)
+    raw = read_raw_catalog(spark, raw_dir, fmt, multi_line, quote)
     if profile:
         profiles = [null_profile(df, name) for name, df in raw.items()]
         combined = profiles[0]
@@ -156,7 +159,9 @@ def clean_all(
     return spark.createDataFrame(sorted(result.counts), CLEAN_REPORT_SCHEMA)
 
 
-def load_or_clean_tables(spark: SparkSession, raw_dir: str, cleaned_dir: str) -> dict[str, DataFrame]:
+def load_or_clean_tables(
+    spark: SparkSession, raw_dir: str, cleaned_dir: str, fmt: str = "parquet", quote: str = '"'
+) -> dict[str, DataFrame]:
     """The stored cleaned tables, rebuilding all seven first when any is missing.
 
     A table counts as stored when its folder holds Parquet data and its write
@@ -165,16 +170,18 @@ def load_or_clean_tables(spark: SparkSession, raw_dir: str, cleaned_dir: str) ->
     missing = incomplete_tables(spark, cleaned_dir)
     if missing:
         log.info("cleaned tables missing (%s): rebuilding the catalogue", ", ".join(missing))
-        result = clean_catalog(spark, read_raw_catalog(spark, raw_dir), cleaned_dir)
+        result = clean_catalog(spark, read_raw_catalog(spark, raw_dir, fmt, quote=quote), cleaned_dir)
         if result.failures:
             raise RuntimeError(f"cleaning failed for: {sorted(result.failures)}")
     return {n: stored_table(spark, cleaned_dir, n) for n in RAW_TABLES}
 
 
-def load_or_clean(spark: SparkSession, raw_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+def load_or_clean(
+    spark: SparkSession, raw_dir: str, cleaned_dir: str | None = None, fmt: str = "parquet", quote: str = '"'
+) -> DataFrame:
     """``(table_name, rows)`` of the cleaned catalogue, reused or rebuilt."""
     cleaned_dir = cleaned_dir or fresh_folder(spark, "cleaned")
-    tables = load_or_clean_tables(spark, raw_dir, cleaned_dir)
+    tables = load_or_clean_tables(spark, raw_dir, cleaned_dir, fmt, quote)
     counts = [(n, tables[n].count()) for n in RAW_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
@@ -206,18 +213,20 @@ def publish_tables(
     url: str,
     table: str,
     properties: dict[str, str] | None = None,
+    connections: int = 32,
 ) -> PublishResult:
     """Build the master, replace database ``table`` with it and read it back.
 
     The row count is observed during the write; ``seconds`` times build, count
-    and write together.
+    and write together.  At most ``connections`` tasks write at a time.
     """
     obs, metric = _count_metric("published")
     start = time.perf_counter()
-    master = master_from_tables(tables).observe(obs, metric)
+    master = master_from_tables(tables).coalesce(connections).observe(obs, metric)
     jdbc.write_table(master, url, table, properties)
     rows = int(obs.get["rows"])
     seconds = time.perf_counter() - start
+    log.info("published %d rows to %s in %.1f s", rows, table, seconds)
     back = jdbc.normalise_names(jdbc.read_table(spark, url, table, properties), list(MASTER_COLUMNS))
     return PublishResult(table, rows, seconds, back)
 
@@ -229,12 +238,14 @@ def publish_master(
     url: str | None = None,
     table: str = "movie_master",
     properties: dict[str, str] | None = None,
+    fmt: str = "parquet",
+    quote: str = '"',
 ) -> DataFrame:
     """Reuse or rebuild the cleaned tables, publish the master, return it read back."""
     if url is None:
         url, properties = jdbc.default_connection(spark)
     cleaned_dir = cleaned_dir or fresh_folder(spark, "cleaned")
-    tables = load_or_clean_tables(spark, raw_dir, cleaned_dir)
+    tables = load_or_clean_tables(spark, raw_dir, cleaned_dir, fmt, quote)
     return publish_tables(spark, tables, url, table, properties).read_back
 
 
@@ -246,16 +257,21 @@ def jdbc_partitioned_read(
     column: str = "votes",
     slices: int = 8,
     properties: dict[str, str] | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
 ) -> DataFrame:
     """Publish the master, then read it back in parallel slices of ``column``.
 
-    The slice bounds come from the database's own MIN and MAX of the column.
+    ``lower`` and ``upper`` shape the slices; one left out is the database's
+    own MIN or MAX of the column.  Rows outside them are read as well.
     """
     if url is None:
         url, properties = jdbc.default_connection(spark)
     publish_master(spark, raw_dir, url=url, table=table, properties=properties)
-    lo, hi = jdbc.column_bounds(spark, url, table, column, properties)
-    sliced = jdbc.read_table_sliced(spark, url, table, column, lo, hi, slices, properties)
+    if lower is None or upper is None:
+        lowest, highest = jdbc.column_bounds(spark, url, table, column, properties)
+        lower, upper = lowest if lower is None else lower, highest if upper is None else upper
+    sliced = jdbc.read_table_sliced(spark, url, table, column, lower, upper, slices, properties)
     return jdbc.normalise_names(sliced, list(MASTER_COLUMNS))
 
 
@@ -279,7 +295,7 @@ def jdbc_export_people(
 
 
 def clean_and_build_master(
-    spark: SparkSession, raw_dir: str, out_dir: str | None = None, preview_rows: int = 5
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, preview_rows: int = 5, fmt: str = "parquet", quote: str = '"'
 ) -> DataFrame:
     """Clean and store all tables, then build the master from the stored tables.
 
@@ -287,7 +303,7 @@ def clean_and_build_master(
     be cleaned; any other table that failed counts as empty.
     """
     out_dir = out_dir or fresh_folder(spark, "cleaned")
-    result = clean_catalog(spark, read_raw_catalog(spark, raw_dir), out_dir)
+    result = clean_catalog(spark, read_raw_catalog(spark, raw_dir, fmt, quote=quote), out_dir)
     if "title_basics" in result.failures:
         raise RuntimeError(f"titles could not be cleaned: {result.failures['title_basics']}")
     stored = {n: stored_table(spark, out_dir, n) for n, _, _ in result.counts}
@@ -439,6 +455,8 @@ def timed_publish_run(
     run_log: str | None = None,
     url: str | None = None,
     properties: dict[str, str] | None = None,
+    fmt: str = "parquet",
+    quote: str = '"',
 ) -> DataFrame:
     """Time one build-count-publish run and append its record to ``run_log``."""
     test_id = test_id or time.strftime("%Y%m%d_%H%M%S")
@@ -447,7 +465,7 @@ def timed_publish_run(
     table = f"full_pipeline_{parameter}_{value}_{test_id}"
     run_log = run_log or fresh_folder(spark, "pipeline_runs")
     try:
-        tables = load_or_clean_tables(spark, raw_dir, fresh_folder(spark, "cleaned"))
+        tables = load_or_clean_tables(spark, raw_dir, fresh_folder(spark, "cleaned"), fmt, quote)
         result = publish_tables(spark, tables, url, jdbc.quoted(spark, url, table), properties)
         secs = result.seconds
         row = (test_id, parameter, value, secs, result.rows,
@@ -466,12 +484,15 @@ def timed_cleaning_run(
     test_id: str | None = None,
     fraction: float = 0.2,
     run_log: str | None = None,
+    fmt: str = "parquet",
+    quote: str = '"',
 ) -> DataFrame:
     """Time one sample-and-clean run of the alternate titles and log it."""
     test_id = test_id or time.strftime("%Y%m%d_%H%M%S")
     run_log = run_log or fresh_folder(spark, "cleaning_runs")
     start = time.perf_counter()
-    rows = int(sampled_clean_count(spark, raw_dir, fraction).first()["clean_rows"])
+    akas = read_raw_catalog(spark, raw_dir, fmt, quote=quote)["title_akas"]
+    rows = int(sampled_clean_count_of(akas, fraction).first()["clean_rows"])
     secs = time.perf_counter() - start
     row = (test_id, parameter, value, secs, rows, rows / secs if secs > 0 else 0.0, float(fraction))
     return _append(spark, [row], CLEANING_RUN_SCHEMA, run_log)

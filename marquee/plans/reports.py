@@ -95,7 +95,8 @@ def master_completeness(spark: SparkSession, location: str) -> DataFrame:
 
 def master_with_names(spark: SparkSession, location: str) -> DataFrame:
     people = cleaned_columns(spark, location, "name_basics", ["nconst", "primaryName"])
-    hot = raw_table(spark, location, "title_principals").select("nconst")
+    directors = raw_table(spark, location, "title_crew").select(F.explode(F.split("directors", ",")).alias("nconst"))
+    hot = raw_table(spark, location, "title_principals").select("nconst").union(directors)
     return M.master_with_names(movie_master(spark, location), people, hot_source=hot)
 
 

@@ -162,12 +162,16 @@ def clean_table_stream(
     return spark.read.parquet(sink_dir)
 
 
-def stream_clean_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean_table_stream(spark, raw_dir, "title_basics")
+def stream_clean_titles(
+    spark: SparkSession, raw_dir: str, sink_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    return clean_table_stream(spark, raw_dir, "title_basics", sink_dir, checkpoint_dir)
 
 
-def stream_clean_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return clean_table_stream(spark, raw_dir, "title_ratings")
+def stream_clean_ratings(
+    spark: SparkSession, raw_dir: str, sink_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    return clean_table_stream(spark, raw_dir, "title_ratings", sink_dir, checkpoint_dir)
 
 
 def stream_top_genres(

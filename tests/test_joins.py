@@ -53,6 +53,20 @@ def test_hot_key_is_spread_over_partitions(spark):
     assert max(r["count"] for r in sizes) < total / 4
 
 
+def test_null_keys_are_spread_over_partitions(spark):
+    big, lookup = skewed(spark)
+    big = big.withColumn("key", F.expr("if(key = 'k0', null, key)"))  # now a third of the keys is null
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_join(big, lookup, "key", "left", spread=8)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(sizes) == big.count() and max(sizes) < sum(sizes) / 4
+
+
 def test_counts_from_another_source(spark):
     big, lookup = skewed(spark)
     source = big.select(F.col("key").alias("k"))

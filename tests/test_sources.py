@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from marquee.plans import pipeline
-from marquee.plans.cleaners import RAW_TABLES
+from marquee.plans.cleaners import CLEANERS, RAW_TABLES
 from marquee.sources import catalog, jdbc
 from marquee.sources.tables import raw_table
 from marquee.sources.text_files import read_tsv, write_tsv
@@ -216,3 +216,18 @@ def test_completeness_is_the_same_for_any_spelling_of_the_folder(spark, sf001):
         results.append(sorted(tuple(r) for r in catalog.catalog_completeness(spark, spelling).collect()))
     assert all(r == results[0] for r in results)
     assert dict(results[0])["title_crew"] is True
+
+
+def test_dump_without_quoting_keeps_titles_with_stray_quotes(spark, data_root):
+    dump, wanted = fresh_folder(spark, "dump"), None
+    for name in RAW_TABLES:
+        raw = raw_table(spark, f"{data_root}/sf0.001", name)
+        if name == "title_basics":
+            # made up for the test: every title starts with a quote that nothing closes
+            raw = raw.withColumn("primaryTitle", F.concat(F.lit('"'), "primaryTitle"))
+            wanted = CLEANERS[name](raw)
+        raw.write.options(sep="\t", header=True, nullValue="\\N", quote="", emptyValue="",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{dump}/{name}.tsv")
+    got = pipeline.load_or_clean_tables(spark, dump, fresh_folder(spark, "cleaned"), fmt="tsv", quote="")["title_basics"]
+    titles = lambda df: sorted(tuple(r) for r in df.select("tconst", "primaryTitle").collect())
+    assert titles(got) == titles(wanted) and len(titles(got)) > 10

@@ -15,7 +15,8 @@ def test_stream_titles_match_batch_keys(spark, sf001):
     out = S.stream_clean_titles(spark, sf001)
     batch = reports.clean_titles(spark, sf001)
     assert _keys(out, ["tconst"]) == _keys(batch, ["tconst"])
-    assert out.exceptAll(batch.select(*out.columns)).count() <= out.count()
+    spec = SPECS["title_basics"]
+    assert out.exceptAll(spec.convert(spec.validated(raw_table(spark, sf001, "title_basics")))).count() == 0
     assert out.columns == batch.columns
 
 
@@ -25,6 +26,18 @@ def test_stream_ratings_null_key_once(spark, sf001):
     assert _keys(out, ["tconst"]) == _keys(batch, ["tconst"])
 
 
+def test_titles_and_ratings_resume_in_the_same_folders(spark, sf001):
+    for job, table in ((S.stream_clean_titles, "title_basics"), (S.stream_clean_ratings, "title_ratings")):
+        raw_dir, sink = fresh_folder(spark, "raw"), fresh_folder(spark, "sink")
+        first, second = raw_table(spark, sf001, table).randomSplit([0.5, 0.5], seed=5)
+        first.write.parquet(f"{raw_dir}/{table}.parquet")
+        before = job(spark, raw_dir, sink, f"{sink}-progress").count()
+        second.write.mode("append").parquet(f"{raw_dir}/{table}.parquet")
+        out = job(spark, raw_dir, sink, f"{sink}-progress")
+        assert 0 < before < out.count()
+        assert _keys(out, ["tconst"]) == _keys(SPECS[table].apply(raw_table(spark, sf001, table)), ["tconst"])
+
+
 def test_credits_stream_survives_restart(spark, sf001):
     raw = raw_table(spark, sf001, "title_principals")
     first, second = raw.randomSplit([0.4, 0.6], seed=3)
