@@ -2,6 +2,7 @@
 
 import os
 
+from marquee.operators.profile import duplicate_key_report
 from marquee.plans import pipeline
 from marquee.sources import jdbc
 from marquee.sources.text_files import read_csv_typed, write_csv
@@ -19,3 +20,9 @@ def test_timed_run_with_names_that_need_quotes(spark, data_root):
     assert row.success and row.table_name == "full_pipeline_memory_0.6_run-1"
     url, properties = jdbc.default_connection(spark)
     assert jdbc.read_table(spark, url, jdbc.quoted(spark, url, row.table_name), properties).count() == row.row_count
+
+
+def test_repeated_keys_and_exact_copies_are_counted(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 1)], "id string, v int")
+    assert tuple(duplicate_key_report(rows, "t", ["id"]).first()) == ("t", 6, 3, 2, 2)
+    assert tuple(duplicate_key_report(rows.limit(0), "t", ["id"]).first()) == ("t", 0, 0, 0, 0)
