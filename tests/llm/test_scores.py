@@ -105,3 +105,13 @@ def test_scores_of_odd_rows(odd_documents):
     assert len(rows) == odd_documents.count()
     assert {r.n_tokens for r in rows if r.doc_id in (0, 1, 2)} == {1}
     assert len(score_texts(odd_documents, odd_documents.limit(0)).collect()) == len(rows)
+
+
+def test_every_subword_of_every_text_is_trained_on():
+    rng, size = np.random.default_rng(4), language_model.CONTEXT
+    lengths = [0, 1, 5, 300, language_model.STRETCH - 1, 3 * language_model.STRETCH + 7]
+    texts = [np.concatenate([[-1] * (size - 1), [-2], rng.integers(0, 99, n), [99]]) for n in lengths]
+    ids = np.concatenate(texts).astype(np.int64)
+    begins = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    stretches = language_model._stretches(language_model.Stream(ids, begins, None, None, None)).to_pylist()
+    assert [i for s in stretches for i in s[size:]] == [i for t in texts for i in t[size:]]
