@@ -2,9 +2,9 @@
 
 A k-mer of characters is chosen when the smallest of its inner s-mers lies at
 either of its ends.  That depends on the k-mer alone, not on its neighbours, so
-an edit changes only the anchors that it touches.  Of a text's anchors the ones
-with the smallest hashes are kept, each with its position: a sketch of fixed
-size, however long the text.
+an edit changes only the anchors that it touches.  All anchors are kept, each
+with its position.  Together they cover the whole text, so the fingerprint grows
+with it and shows every edit.
 
 Two fingerprints are compared by position: shared anchors count when they sit
 at about the shift that most shared anchors have.
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from marquee.llm.storage import in_batches
 from marquee.llm.words import mix, slices
 
-K, S, ANCHORS, SHIFT = 12, 4, 96, 256
+K, S, SHIFT = 12, 4, 256
+_HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
 def _runs(codes: np.ndarray, size: int) -> np.ndarray:
@@ -53,7 +54,7 @@ def closed_syncmers(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str | None) -> np.ndarray:
-    """The kept anchors in order of position: rows of a 32-bit hash and the position.
+    """All anchors in order of position: rows of a 32-bit hash and the position.
 
     An empty or null text has none.
     """
@@ -61,32 +62,68 @@ def fingerprint(text: str | None) -> np.ndarray:
     if not len(codes):
         return np.zeros((0, 2), np.int64)
     hashes, at = closed_syncmers(codes)
-    hashes = (hashes >> np.uint64(32)).astype(np.int64)
-    hashes, first = np.unique(hashes, return_index=True)  # sorted; of equal anchors the first place
-    return np.stack([hashes[:ANCHORS], at[first[:ANCHORS]]], axis=1)
+    return np.stack([(hashes >> np.uint64(32)).astype(np.int64), at], axis=1)
+
+
+def _places(anchors: np.ndarray) -> np.ndarray:
+    """Sorted numbers that hold an anchor's hash above its position."""
+    return np.sort(anchors[:, 0] << 31 | anchors[:, 1])
+
+
+def _firsts(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes among ``places``, and where each comes first."""
+    hashes = places >> 31
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    return hashes[new], places[new] & 0x7FFFFFFF
+
+
+def _in_place(a: np.ndarray, b: np.ndarray, shift: int) -> int:
+    """How many of ``a`` have an equal anchor in ``b`` at about ``shift`` places before."""
+    hashes, wanted = a >> 31 << 31, (a & 0x7FFFFFFF) - shift
+    low = hashes + np.clip(wanted - SHIFT, 0, 0x7FFFFFFF)
+    at = np.searchsorted(b, low)
+    near = np.append(b, -1)[at]
+    return int(((near >= low) & (near <= hashes + wanted + SHIFT) & (wanted + SHIFT >= 0)).sum())
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share (0 to 1) of the anchors of both texts that they share in place.
+    """The share (0 to 1) of the anchors of both texts that they share in place.
 
-    Of both sketches only the smallest hashes of their union count, which makes
-    the share an unbiased sample.  Two empty texts are alike.
+    The usual shift is the one about which most anchors lie, by the first place
+    of each.  Two empty texts are alike.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    union = np.union1d(a[:, 0], b[:, 0])[:ANCHORS]
-    _, i, j = np.intersect1d(a[:, 0], b[:, 0], assume_unique=True, return_indices=True)
-    seen = a[i, 0] <= union[-1]
-    shifts = (a[i, 1] - b[j, 1])[seen]
-    if not len(shifts):
+    if np.array_equal(a, b):
+        return 1.0
+    a, b = _places(a), _places(b)
+    (ours, at), (theirs, there) = _firsts(a), _firsts(b)
+    _, i, j = np.intersect1d(ours, theirs, assume_unique=True, return_indices=True)
+    if not len(i):
         return 0.0
-    near = np.searchsorted(np.sort(shifts), [shifts - SHIFT, shifts + SHIFT + 1])
-    return float((near[1] - near[0]).max() / len(union))
+    shifts = np.sort(at[i] - there[j])
+    reach = np.searchsorted(shifts, shifts + SHIFT, side="right") - np.arange(len(shifts))
+    most = int(reach.argmax())
+    shift = int(shifts[most + reach[most] // 2])
+    shared = min(_in_place(a, b, shift), _in_place(b, a, -shift))
+    return shared / (len(a) + len(b) - shared)
 
 
 def as_text(anchors: np.ndarray) -> str:
     """Anchors as ``hash@position`` in hexadecimal, joined by blanks."""
-    return " ".join(f"{h:08x}@{p:x}" for h, p in anchors.tolist())
+    if not len(anchors):
+        return ""
+    digits = max(1, (int(anchors[:, 1].max()).bit_length() + 3) // 4)
+    out = np.full((len(anchors), 10 + digits), ord(" "), np.uint8)
+    out[:, 8] = ord("@")
+    for k in range(8):
+        out[:, k] = _HEX[anchors[:, 0] >> 4 * (7 - k) & 15]
+    shown = np.ones(out.shape, bool)
+    for k in range(digits):
+        left = anchors[:, 1] >> 4 * (digits - 1 - k)
+        out[:, 9 + k] = _HEX[left & 15]
+        shown[:, 9 + k] = (left > 0) | (k == digits - 1)
+    return out[shown].tobytes()[:-1].decode("ascii")
 
 
 def _compare(columns: list[str], others: list[str]):

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from marquee.llm.fingerprints import compare_fingerprints, fingerprint, likeness
+from marquee.llm.fingerprints import as_text, compare_fingerprints, fingerprint, likeness
 from marquee.llm.licenses import find_licenses, license_report
 from marquee.llm.mixing import mix_documents, plan_mix, source_targets, split_quotas
 from marquee.llm.personal_data import find_personal_data, further_spans, luhn, pattern_spans, train, training_examples
@@ -89,6 +89,18 @@ def test_fingerprints_follow_edits(spark, documents):
     assert rows[3].source == "src0"
 
 
+def test_fingerprints_of_long_texts_show_every_edit():
+    rng = np.random.default_rng(5)
+    long, other = ("".join(rng.choice(list("abcdefgh "), 60_000)) for _ in range(2))
+    whole = fingerprint(long)
+    assert as_text(whole) == " ".join(f"{h:08x}@{p:x}" for h, p in whole.tolist())
+    for at in range(100, 60_000, 3_000):
+        edited = fingerprint(long[:at] + "XYZ" + long[at + 3 :])
+        assert as_text(edited) != as_text(whole) and 0.99 < likeness(whole, edited) < 1
+    assert 0 < likeness(whole, fingerprint(other[:30_000] + long[30_000:30_300] + other[30_300:])) < 0.01
+    assert likeness(fingerprint("same words " * 3000), fingerprint("same words " * 1500)) == pytest.approx(0.5, abs=0.02)
+
+
 def test_targets_share_what_is_over():
     assert source_targets([100, 100, 100], [5, 2, 1], 1.5, 2.0) == pytest.approx([200, 500 / 3, 250 / 3])
     assert source_targets([0, 10], [5, 2], 1.5, 2.0) == pytest.approx([0, 15])
