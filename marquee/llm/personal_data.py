@@ -32,9 +32,13 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGN = re.compile(r"[0-9@]")
+_AT = r"(?:@|\[at\]|\(at\))"
+_SIGN = re.compile(r"[0-9@]|\[at\]|\(at\)")
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|\s+|.", re.S)
-_REGION = re.compile(r"\S*[0-9@]\S*(?:\s{1,2}\S{0,3}?[0-9@]\S*|(?<=@)\s\S+)*")
+_REGION = re.compile(
+    rf"(?<!\S)(?:\S*(?:[0-9]|{_AT})\S*|\S+\s{{1,2}}{_AT}\S*)"
+    rf"(?:\s{{1,2}}\S{{0,3}}?(?:[0-9]|{_AT})\S*|(?:(?<=@)|(?<=\[at\])|(?<=\(at\)))\s{{1,2}}\S+)*"
+)
 
 Span = tuple[int, int, str]
 
@@ -99,11 +103,11 @@ def span_features(span: str, before: str, after: str) -> list[float]:
     digits = re.sub("[^0-9]", "", span)
     n, groups, rest = len(digits), re.findall("[0-9]+", span), re.sub("[0-9]", "", span)
     letters = any(c.isalpha() for c in rest)
-    name, _, host = re.sub(r"\s*(@|\[at\]|\(at\))\s*", "@", span).partition("@")
+    name, at, host = re.sub(rf"\s*{_AT}\s*", "@", span).partition("@")
     return [
         1.0,
         float(bool(name and re.fullmatch(r"[\w.%+-]+", name) and re.fullmatch(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", host))),
-        float("@" in rest),
+        float(bool(at)),
         float(letters),
         float(len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups) and not letters),
         float(len(set(re.sub(r"\s", "", rest))) == 1 and len(groups) == 4 and len(re.sub(r"\s", "", rest)) == 3),
@@ -131,11 +135,11 @@ def segments(text: str) -> tuple[int, list[tuple[int, int]], list[tuple[int, int
     """Tokens of a stretch of text and its candidate segments.
 
     Returns the number of tokens, the segments as token ranges and as character
-    ranges, and a row of features for each.  A candidate has an @ or at least
-    eight digits, and neither begins nor ends with a separator.
+    ranges, and a row of features for each.  A candidate has an @, [at] or (at) or
+    at least eight digits, and neither begins nor ends with a separator.
     """
     tokens = [m.span() for m in _TOKEN.finditer(text)]
-    weight = np.cumsum([0, *(8 if text[a] == "@" else b - a if text[a] in "0123456789" else 0 for a, b in tokens)])
+    weight = np.cumsum([0, *(8 if text[a] == "@" or text[max(0, a - 1) : b + 1] in ("[at]", "(at)") else b - a if text[a] in "0123456789" else 0 for a, b in tokens)])
     ranges, chars, rows = [], [], []
     for i, (start, _) in enumerate(tokens):
         if not (text[start].isalnum() or text[start] in "+("):
@@ -204,7 +208,7 @@ def training_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]
         return rng.choice([f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"({a}) {b} {c}", f"+1-{a}-{b}-{c}", f"001 {a} {b} {c}", f"{a}-{b}-{c}", f"1 ({a}) {b}-{c}"])
 
     make = {
-        "email": lambda: f"{word()}.{num(2)}{rng.choice(['@', ' @ ', '@ '])}{word()}{rng.choice(['', num(1)])}.{word()}.{rng.choice(['com', 'org', 'net'])}",
+        "email": lambda: f"{word()}{rng.choice(['', '.' + num(2), '.' + word()])}{rng.choice(['@', ' @ ', '@ ', ' [at] ', ' (at) ', '[at]'])}{word()}{rng.choice(['', num(1)])}.{word()}.{rng.choice(['com', 'org', 'net'])}",
         "ip": lambda: ".".join(str(rng.randint(1, 255)) for _ in range(4)),
         "card": card,
         "phone": phone,
@@ -214,7 +218,7 @@ def training_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]
         lambda: num(rng.randint(8, 20)), lambda: "AKIA" + num(3) + word().upper() + num(4), lambda: f"password={num(5)}{word()[:2]}{num(9)}",
         lambda: f'"{num(7)}{word()[:1]}{num(6)}{word()[:2]}{num(8)}"', lambda: ".".join(str(rng.randint(256, 999)) for _ in range(4)),
         lambda: f"{num(4)}-{num(4)}", lambda: f"@{word()}", lambda: f"{num(3)},{num(3)},{num(3)}", lambda: ".".join(num(1) for _ in range(9)),
-        lambda: f"{word()}@{word()}", lambda: f"{num(3)}-{num(1)}-{num(2)}-{num(6)}-{num(1)}", lambda: " ".join(num(2) for _ in range(7)),
+        lambda: f"{word()}{rng.choice(['@', ' @ ', ' [at] '])}{word()}", lambda: f"{num(3)}-{num(1)}-{num(2)}-{num(6)}-{num(1)}", lambda: " ".join(num(2) for _ in range(7)),
     ]
     for _ in range(count):
         text, spans = "", []

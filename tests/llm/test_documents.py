@@ -46,6 +46,17 @@ def test_random_field_on_new_examples():
     assert further_spans("version 4.0. of 2024-01-05 at 10:11:12, item 1234-5678", weights, []) == []
 
 
+@pytest.mark.parametrize("address", [
+    "john.smith @ example.com", "john.smith [at] example.com", "jane (at) mail.example.org", "john.smith@ example.com", "jane[at]example.com",
+])
+def test_spaced_addresses_without_digits(address):
+    """The addresses are made up."""
+    text = f"Please write to {address} or call the office at noon"
+    start = text.index(address)
+    assert further_spans(text, train(), pattern_spans(text)) == [(start, start + len(address), "email")]
+    assert further_spans("we met @ home and (at) work, look [at] this", train(), []) == []
+
+
 def test_personal_data_of_odd_rows(odd_documents):
     rows = find_personal_data(odd_documents).collect()
     assert len(rows) == odd_documents.count() and all(r.spans == [] for r in rows)
