@@ -1,18 +1,23 @@
 """Quality scores from random-indexing word vectors and a small numpy network.
 
-Every word form has a sparse random index vector.  A form's context vector is
-the sum of the index vectors of its neighbours over the whole corpus, which one
-pass collects into a table of fixed size.  A document is the mean and the
-spread of its forms' vectors; a two-layer network with temperature-calibrated
-probabilities turns these into a score.
-
-Words longer than four characters count by their form, with runs of upper-case
-letters, lower-case letters and digits written A, a and 9.  So words never seen
-in training still have well-measured vectors.
+Every word has a sparse random index vector of its own, made from its hash, so
+the vocabulary has no bound and needs no table.  A document's first features
+are the mean of its words' vectors.
+
+Further features describe how its words are written.  Words longer than four
+characters have a form, with runs of upper-case letters, lower-case letters and
+digits written A, a and 9; shorter ones are their own form.  A form's context
+vector is the sum of the index vectors of its neighbours over the whole corpus,
+which one pass collects into a table of fixed size.  The mean and the spread of
+these vectors tell something about words never seen in training, too.
+
+A two-layer network with temperature-calibrated probabilities turns the
+features into a score.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +32,10 @@ from marquee.llm.tables import TABLE_PART, summed_tables, table_parts
 from marquee.llm.words import Words, as_lists, mix, slices, split_words
 
 BUCKETS, DIMENSIONS = 1 << 14, 32
-FEATURES = 2 * DIMENSIONS + 1
+OWN = 128  # dimensions of the words' own vectors
+FORMS = 2 * DIMENSIONS + 1  # mean and spread of the forms' vectors, and whether there are no words
+FEATURES = FORMS + OWN + 1  # the last is how far the own vectors' mean can be trusted
+OWN_SCALE, FEW_WORDS = 0.3, 100  # weight of each own feature; a text of so many words has half the trust
 
 
 def word_forms(words: Words) -> np.ndarray:
@@ -43,8 +51,26 @@ def word_forms(words: Words) -> np.ndarray:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64)[words.codes]
 
 
+def own_vectors(words: Words) -> np.ndarray:
+    """Per text, the mean of its words' own vectors: two places that are not zero, with their signs.
+
+    Case and the punctuation around a word don't matter.
+    """
+    n = len(words.lengths)
+    out = np.zeros(n * OWN)
+    if len(words.distinct):
+        plain = pc.utf8_trim(pc.utf8_lower(pa.array(words.distinct, pa.string())), characters=string.punctuation)
+        draw = mix(pd.util.hash_array(plain.to_numpy(zero_copy_only=False), categorize=False))
+        owner = np.repeat(np.arange(n) * OWN, words.lengths)
+        for _ in range(2):
+            place, sign = (draw % np.uint64(OWN)).astype(np.int64), np.where(draw >> np.uint64(63), 1.0, -1.0)
+            out += np.bincount(owner + place[words.codes], sign[words.codes], n * OWN)
+            draw = mix(draw + np.uint64(1))
+    return out.reshape(n, OWN) / np.maximum(words.lengths, 1)[:, None]
+
+
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Per bucket, the two places of its index vector that are not zero, and their signs."""
+    """Per bucket of forms, the two places of its index vector that are not zero, and their signs."""
     draw = mix(np.arange(1, 2 * BUCKETS + 1, dtype=np.uint64)).reshape(BUCKETS, 2)
     return (draw % np.uint64(DIMENSIONS)).astype(np.int64), np.where(draw >> np.uint64(63), 1.0, -1.0)
 
@@ -63,7 +89,7 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield table_parts(table)
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
+def form_vectors(docs: DataFrame) -> np.ndarray:
     """The context vector of every bucket, centred and of unit length."""
     table = summed_tables(in_batches(docs.select("text"), _neighbour_sums, TABLE_PART), BUCKETS * DIMENSIONS)
     table = table.reshape(BUCKETS, DIMENSIONS)
@@ -86,8 +112,10 @@ def _pool(vectors):
                 mean = np.add.reduceat(own, at, dtype=np.float64) / n
                 out[some, :DIMENSIONS] = mean
                 spread = np.add.reduceat(own * own, at, dtype=np.float64) / n - mean**2
-                out[some, DIMENSIONS:-1] = np.sqrt(np.maximum(spread, 0))
-            out[~some, -1] = 1
+                out[some, DIMENSIONS : FORMS - 1] = np.sqrt(np.maximum(spread, 0))
+            out[~some, FORMS - 1] = 1
+            out[:, FORMS:-1] = own_vectors(words)
+            out[:, -1] = words.lengths / (words.lengths + FEW_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), as_lists(out.ravel(), np.full(batch.num_rows, FEATURES), pa.float32())], names=["id", "features"]
             )
@@ -100,12 +128,20 @@ class Network:
 
     def __init__(self, hidden: int = 32, seed: int = 5):
         rng = np.random.default_rng(seed)
-        self.weights = [rng.normal(0, 0.2, (FEATURES, hidden)), np.zeros(hidden), rng.normal(0, 0.2, hidden), np.zeros(1)]
+        first = np.vstack([rng.normal(0, 0.2, (FORMS, hidden)), np.zeros((OWN + 1, hidden))])
+        self.weights = [first, np.zeros(hidden), rng.normal(0, 0.2, hidden), np.zeros(1)]
         self.mean, self.scale, self.temperature, self.rng = np.zeros(FEATURES), np.ones(FEATURES), 1.0, rng
 
+    def _inputs(self, x: np.ndarray) -> np.ndarray:
+        """Features in comparable size; the own vectors' mean says little in a short text, so there it moves to the usual one."""
+        out = (x - self.mean) / self.scale
+        out[:, FORMS:-1] *= OWN_SCALE * x[:, -1:]
+        out[:, -1] = 0
+        return out
+
     def _layers(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         w1, b1, w2, b2 = self.weights
-        inner = np.tanh((x - self.mean) / self.scale @ w1 + b1)
+        inner = np.tanh(self._inputs(x) @ w1 + b1)
         return inner, inner @ w2 + b2[0]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
@@ -127,7 +163,7 @@ class Network:
                 inner, logit = self._layers(x[rows])
                 error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y[rows]) / len(rows)
                 back = np.outer(error, self.weights[2]) * (1 - inner**2)
-                slopes = [((x[rows] - self.mean) / self.scale).T @ back, back.sum(0), inner.T @ error, error.sum(keepdims=True)]
+                slopes = [self._inputs(x[rows]).T @ back, back.sum(0), inner.T @ error, error.sum(keepdims=True)]
                 for w, slope, (m, v) in zip(self.weights, slopes, moments):
                     m += 0.1 * (slope + 1e-5 * w - m)
                     v += 0.001 * (slope**2 - v)
@@ -163,13 +199,13 @@ def quality_scores(
 
     ``labels`` holds ``id_col`` and a 0/1 ``label_col``; the network learns from
     at most ``most_labels`` of its labelled documents, picked by a hash of the
-    id.  Word vectors come from all of ``docs``.  Null, empty and blank texts
+    id.  Form vectors come from all of ``docs``.  Null, empty and blank texts
     have no words and share one score.  Rows with null ids are scored too, and
     repeated rows are scored each.  Without labels every score is near 0.5.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     context = docs.sparkSession.sparkContext
-    vectors = context.broadcast(word_vectors(texts))
+    vectors = context.broadcast(form_vectors(texts))
     pooled = stored(in_batches(texts, _pool(vectors), "id long, features array<float>"), "document-vectors")
     known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("double").alias("label")).where("label in (0, 1)")
     sample = pooled.join(known, "id").orderBy(F.xxhash64("id"), "id", "label").limit(most_labels).toPandas()

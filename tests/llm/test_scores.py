@@ -29,6 +29,16 @@ def test_quality_of_odd_rows(spark, odd_documents):
     assert quality_scores(odd_documents.limit(0), labels).count() == 0
 
 
+def test_quality_that_shows_in_long_words_only(spark, documents):
+    """Made-up texts of lower-case words that differ in nothing but which words they are."""
+    rng = random.Random(6)
+    words = [["research", "theorem", "historical", "experiment", "library"], ["casino", "jackpot", "worthless", "discount", "lottery"]]
+    texts = [" ".join(rng.choice(words[k % 2] + ["which", "their", "about", "other"]) for _ in range(60)) for k in range(600)]
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(400)], "doc_id long, quality int")
+    rows = quality_scores(documents(texts), labels).where("doc_id >= 400").collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in rows) >= 0.98 * len(rows)
+
+
 def brute_phrases(text, known):
     phrases, at = 0, 0
     while at < len(text):
