@@ -43,13 +43,13 @@ NOTICES = (
     Notice("apache", "apache license"),
     Notice("cc-by", "cc by"),
     Notice("mit", "mit license"),
-    Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
-    Notice("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
-    Notice("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
+    Notice("apache-2.0", "apache license version 2 0", "apache license version 2"),
+    Notice("gpl-3.0", "gnu general public license version 3", "gnu general public license version 3"),
+    Notice("gpl-2.0", "gnu general public license version 2", "gnu general public license version 2"),
     Notice("lgpl", "gnu lesser general public license", "lesser general public license"),
     Notice("mpl-2.0", "mozilla public license version 2 0", "mozilla public license"),
-    Notice("cc-by-nc", "licensed under cc by nc", "cc by nc"),
-    Notice("cc-by-sa", "licensed under cc by sa", "cc by sa"),
+    Notice("cc-by-nc", "cc by nc", "cc by nc"),
+    Notice("cc-by-sa", "cc by sa", "cc by sa"),
     Notice("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose", "and or distribute this software"),

@@ -81,6 +81,15 @@ def test_licence_names_match_brute_force(spark, documents, data_root):
     assert labels == {"mit-text"}
 
 
+def test_versions_need_no_words_before_the_name(documents):
+    texts = [
+        "under the terms of the GNU General Public License version 3", "Apache License, Version 2.0", "CC BY-SA 4.0",
+        "licensed under the GNU Lesser General Public License version 3",
+    ]
+    found = {(r.doc_id, r.label) for r in find_licenses(documents(texts)).where("not plain").collect()}
+    assert found == {(0, "gpl-3.0"), (1, "apache-2.0"), (2, "cc-by-sa"), (3, "lgpl")}
+
+
 def test_licences_of_odd_rows(spark, odd_documents, small):
     assert find_licenses(odd_documents).count() == 0
     assert license_report(spark, small).count() == spark.read.parquet(f"{small}/documents.parquet").count()
