@@ -37,7 +37,8 @@ JOB_SQL: dict[str, str] = {
             "join_left_first_child", "join_inner", "dedup_key", "dedup_composite_key", "count_rows",
             "group_count", "first_per_group", "first_per_category", "sort_desc", "trim_text", "title_case",
             "cast_int", "cast_double", "fill_blank", "blank_to_null", "split_list", "parse_bracket_list",
-            "arrays_to_delimited", "arrays_to_json",
+            "arrays_to_delimited", "arrays_to_json", "rating_history", "trending_movies", "ratings_as_of_update",
+            "likely_duplicate_movies", "title_language_coverage",
         )
     },
     "load_or_clean": "cleaned_table_counts",

@@ -13,7 +13,7 @@ from marquee.plans.oracle import composed
 
 TABLES = (
     "title_basics", "title_ratings", "title_crew", "title_episode", "title_principals", "title_akas",
-    "name_basics", "pipeline_runs", "cleaning_runs", "query_timings",
+    "name_basics", "pipeline_runs", "cleaning_runs", "query_timings", "title_updates", "rating_updates",
 )
 
 

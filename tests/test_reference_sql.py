@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from marquee.plans import metrics, pipeline, reports, steps
+from marquee.plans import localisation, matching, metrics, pipeline, rating_updates, reports, steps
 from marquee.plans.oracle import JOB_SQL
 from oracle_compare import compare
 
@@ -24,6 +24,9 @@ JOBS = {
         "akas_per_title", "region_title_counts", "credit_category_counts", "profession_counts",
         "approx_top_people", "people_without_credits", "credits_by_decade", "episode_number_gaps",
         "rating_vote_bands")},
+    **{name: getattr(rating_updates, name) for name in ("rating_history", "trending_movies", "ratings_as_of_update")},
+    "likely_duplicate_movies": matching.likely_duplicate_movies,
+    "title_language_coverage": localisation.title_language_coverage,
     "run_throughput": metrics.run_throughput_job,
     "run_averages": metrics.run_averages_job,
     "cleaning_run_averages": metrics.cleaning_run_averages_job,
