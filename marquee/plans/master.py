@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.text import not_blank, title_case, trim_spaces
 from marquee.operators.dedup import first_per_category, first_per_group
 from marquee.operators.joins import lookup_join
 
@@ -182,3 +183,22 @@ def master_with_names(master: DataFrame, people: DataFrame, hot_source: DataFram
         "movie_id", "title", "lead_actor_name", "lead_actress_name",
         F.array_join(F.col("d.primaryName"), ", ").alias("director_names"),
     )
+
+
+def build_episode_master(episodes: DataFrame, raw_titles: DataFrame, ratings: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
+    """One row per cleaned episode, with the titles of episode and series and the episode's rating.
+
+    Titles come from raw rows of any type and year.  ``hot_source`` names the series
+    of all episodes, to find those with so many that their rows have to be spread.
+    """
+    named = raw_titles.where(not_blank("tconst") & not_blank("primaryTitle")).groupBy("tconst").agg(F.min("primaryTitle").alias("name"))
+    titles = named.select("tconst", title_case(trim_spaces("name")).alias("name"))
+    rows = episodes.select(
+        F.col("tconst").alias("episode_id"), F.col("parentTconst").alias("series_id"), F.col("seasonNumber").alias("season"), F.col("episodeNumber").alias("episode")
+    )
+    rows = rows.join(titles.toDF("episode_id", "episode_title"), "episode_id", "left").join(
+        ratings.select(F.col("tconst").alias("episode_id"), F.col("movieRating").alias("rating"), F.col("numVotes").alias("votes")), "episode_id", "left"
+    )
+    return lookup_join(rows, titles.toDF("series_id", "series_title"), "series_id", hot_source=hot_source, hot_column="parentTconst" if hot_source else None).select(
+        "episode_id", "series_id", "series_title", "season", "episode", "episode_title", "rating", "votes"
+    )

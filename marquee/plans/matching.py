@@ -9,8 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import parse_int
+from marquee.operators.dedup import keep_one_per_key
+from marquee.operators.graph import connected_components
 from marquee.plans.cleaners import ALTERNATE_TITLES, PEOPLE, TITLES
-from marquee.sources.tables import raw_table
+from marquee.plans.master import build_master
+from marquee.plans.reports import MASTER_READS
+from marquee.sources.tables import cleaned_columns, cleaned_table, raw_table
+from marquee.sources.workspace import fresh_folder
 
 WHITE_SPACE = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
 
@@ -50,6 +55,35 @@ def likely_duplicate_movies(spark: SparkSession, location: str) -> DataFrame:
     return duplicate_movies(*[raw_table(spark, location, t) for t in ("title_basics", "title_akas", "title_crew")])
 
 
+def replaced_ids(pairs: DataFrame) -> DataFrame:
+    """For each movie that pairs, or chains of pairs, join with one of a smaller id: ``id`` and the smallest as ``replacement``."""
+    return connected_components(pairs.toDF("node", "other")).toDF("id", "replacement")
+
+
+def with_ids_replaced(cleaned: DataFrame, replacements: DataFrame) -> DataFrame:
+    """A cleaned table with the ids of merged movies, its first column, replaced.
+
+    Rows of a title with very many of them are split by adaptive execution.
+    """
+    id_column = cleaned.columns[0]
+    joined = cleaned.join(replacements, F.col(id_column) == F.col("id"), "left")
+    return joined.select(F.coalesce("replacement", id_column).alias(id_column), *cleaned.columns[1:])
+
+
+def deduplicated_master(spark: SparkSession, location: str, ids_dir: str | None = None) -> DataFrame:
+    """The movie master with movies that are listed several times merged into one.
+
+    Tables are cleaned before ids are replaced, so that a rating, lead or US title of any member is kept.
+    Which id replaces each merged one is stored in ``ids_dir``.
+    """
+    ids_dir = ids_dir or fresh_folder(spark, "replaced-ids")
+    replaced_ids(likely_duplicate_movies(spark, location)).write.mode("overwrite").parquet(ids_dir)
+    replacements = spark.read.parquet(ids_dir)
+    titles = with_ids_replaced(cleaned_table(spark, location, "title_basics"), replacements)
+    ratings, crew, credits, akas = (with_ids_replaced(cleaned_columns(spark, location, t, c), replacements) for t, c in MASTER_READS.items())
+    return build_master(*[keep_one_per_key(t, ["tconst"]) for t in (titles, ratings, crew)], credits, akas)
+
+
 def slip_keys(name: Column) -> Column:
     """Keys of which names that differ by one slip share at least one.
 

@@ -38,10 +38,12 @@ JOB_SQL: dict[str, str] = {
             "group_count", "first_per_group", "first_per_category", "sort_desc", "trim_text", "title_case",
             "cast_int", "cast_double", "fill_blank", "blank_to_null", "split_list", "parse_bracket_list",
             "arrays_to_delimited", "arrays_to_json", "rating_history", "trending_movies", "ratings_as_of_update",
-            "likely_duplicate_movies", "title_language_coverage",
+            "likely_duplicate_movies", "title_language_coverage", "episode_master",
         )
     },
     "load_or_clean": "cleaned_table_counts",
+    "stream_merge_title_updates": "movies_after_updates",
+    "stream_join_updates": "matched_updates",
     "cleaned_catalog_scan": "cleaned_table_counts",
     "publish_master": "movie_master_rows",
     "master_upsert": "movie_master_rows",

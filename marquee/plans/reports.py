@@ -14,8 +14,9 @@ from marquee.operators import profile
 from marquee.operators.sample import sample_by_key
 from marquee.plans import analytics as A
 from marquee.plans import master as M
-from marquee.plans.cleaners import CLEANERS, RAW_TABLES
-from marquee.sources.tables import cleaned_columns, cleaned_table, raw_table
+from marquee.plans.cleaners import CLEANERS, RAW_TABLES, SPECS
+from marquee.sources.tables import cleaned_columns, cleaned_table, raw_table, table_path
+from marquee.sources.text_files import read_tsv
 
 # Raw key columns of each catalogue table, as the cleaners key them.
 RAW_KEYS: dict[str, tuple[str, ...]] = {
@@ -28,6 +29,14 @@ RAW_KEYS: dict[str, tuple[str, ...]] = {
     "name_basics": ("nconst",),
 }
 
+# What the movie master reads of each table it joins to the titles.
+MASTER_READS: dict[str, list[str]] = {
+    "title_ratings": ["tconst", "movieRating", "numVotes"],
+    "title_crew": ["tconst", "directors"],
+    "title_principals": ["tconst", "ordering", "nconst", "category"],
+    "title_akas": ["titleId", "ordering", "title", "region"],
+}
+
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -70,19 +79,32 @@ def clean_credits(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- master
 
 
-def movie_master(spark: SparkSession, location: str) -> DataFrame:
-    """The movie master built from the five raw tables it joins.
+def master_of(raw: dict[str, DataFrame]) -> DataFrame:
+    """The movie master built from the five raw tables it joins, by name.
 
     Each child table is cleaned only as far as the master reads it (see
     ``TableSpec.apply_columns``), so wide credit and alternate-title columns
     such as character lists are never scanned or shuffled.
     """
     return M.build_master(
-        cleaned_table(spark, location, "title_basics"),
-        cleaned_columns(spark, location, "title_ratings", ["tconst", "movieRating", "numVotes"]),
-        cleaned_columns(spark, location, "title_crew", ["tconst", "directors"]),
-        cleaned_columns(spark, location, "title_principals", ["tconst", "ordering", "nconst", "category"]),
-        cleaned_columns(spark, location, "title_akas", ["titleId", "ordering", "title", "region"]),
+        SPECS["title_basics"].apply(raw["title_basics"]), *[SPECS[t].apply_columns(raw[t], columns) for t, columns in MASTER_READS.items()]
+    )
+
+
+def movie_master(spark: SparkSession, location: str) -> DataFrame:
+    return master_of({t: raw_table(spark, location, t) for t in ("title_basics", *MASTER_READS)})
+
+
+def master_from_dump_files(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """The movie master straight from published dumps: ``<table>.tsv``, tab-separated and without quoting."""
+    return master_of({t: read_tsv(spark, table_path(dump_dir, t, ".tsv"), SPECS[t].columns, quote="") for t in ("title_basics", *MASTER_READS)})
+
+
+def episode_master(spark: SparkSession, location: str) -> DataFrame:
+    """One row per cleaned episode with its series, titles and rating."""
+    return M.build_episode_master(
+        clean_episodes(spark, location), raw_table(spark, location, "title_basics"), clean_ratings(spark, location),
+        hot_source=raw_table(spark, location, "title_episode").select("parentTconst"),
     )
 
 

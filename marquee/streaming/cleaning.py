@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marquee.plans.cleaners import SPECS, TITLES
 from marquee.plans.spec import TableSpec
@@ -39,15 +40,18 @@ def prefer_disk_state(spark: SparkSession) -> None:
 def raw_stream(
     spark: SparkSession,
     source_dir: str,
-    columns: list[str],
+    columns: list[str] | StructType,
     file_glob: str | None = None,
     batch_bytes: int = 16 << 30,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Raw rows of the Parquet files arriving in ``source_dir``, all text.
+    """Raw rows of the Parquet files arriving in ``source_dir``: all text, or as the schema given for ``columns``.
 
-    A micro-batch takes about ``batch_bytes`` of files, however many they are.
+    A micro-batch takes about ``batch_bytes`` of files, or ``files_per_batch`` files if that is given.
     """
-    reader = spark.readStream.schema(text_schema(columns)).option("maxBytesPerTrigger", batch_bytes)
+    schema = columns if isinstance(columns, StructType) else text_schema(columns)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.schema(schema).options(**limit)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir)
@@ -119,8 +123,10 @@ def start_genre_counts(
 # ---------------------------------------------------------------- jobs over a raw location
 
 
-def table_stream(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """The raw table ``<raw_dir>/<table>.parquet`` as a stream, all text.
+def table_stream(
+    spark: SparkSession, raw_dir: str, table: str, typed: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    """The raw table ``<raw_dir>/<table>.parquet`` as a stream, all text or ``typed`` as it is stored.
 
     A table stored as one file is picked out of its folder by name; a table
     stored as a folder of part files is streamed from that folder, so files
@@ -128,10 +134,11 @@ def table_stream(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     """
     path = f"{raw_dir.rstrip('/')}/{table}.parquet"
     stored = spark.read.parquet(path)
+    columns = stored.schema if typed else stored.columns
     single_file = any(f.rstrip("/").endswith(f"/{table}.parquet") for f in stored.inputFiles())
     if single_file:
-        return raw_stream(spark, raw_dir, stored.columns, file_glob=f"{table}.parquet")
-    return raw_stream(spark, path, stored.columns)
+        return raw_stream(spark, raw_dir, columns, file_glob=f"{table}.parquet", files_per_batch=files_per_batch)
+    return raw_stream(spark, path, columns, files_per_batch=files_per_batch)
 
 
 def _run_to_end(query: StreamingQuery) -> None:

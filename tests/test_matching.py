@@ -7,8 +7,10 @@ from collections import defaultdict
 import pytest
 
 from marquee.plans.localisation import region_overlap
-from marquee.plans.matching import duplicate_movies, names_one_slip_apart, similar_person_names
+from marquee.plans.matching import deduplicated_master, duplicate_movies, likely_duplicate_movies, names_one_slip_apart, similar_person_names
+from marquee.plans.reports import movie_master
 from marquee.sources.tables import raw_table
+from marquee.sources.workspace import fresh_folder
 
 TITLES = "tconst string, titleType string, primaryTitle string, originalTitle string, isAdult string, startYear string, endYear string, runtimeMinutes string, genres string"
 
@@ -94,3 +96,22 @@ def test_region_overlap_within_its_error(spark, data_root, scale):
     assert set(found) == {(a, b) for a in titles for b in titles if a < b}
     for (a, b), shared in found.items():
         assert abs(shared - len(titles[a] & titles[b])) <= max(1, 0.02 * len(titles[a] | titles[b]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merged_movies_keep_what_any_of_them_had(spark, data_root, scale):
+    folder, ids = os.path.join(data_root, scale), fresh_folder(spark, "ids")
+    merged = {r.movie_id: r for r in deduplicated_master(spark, folder, ids).collect()}
+    replaced = {r.id: r.replacement for r in spark.read.parquet(ids).collect()}
+    plain = {r.movie_id: r for r in movie_master(spark, folder).collect()}
+    group = {k: k for k in plain}
+    for a, b in sorted(map(tuple, likely_duplicate_movies(spark, folder).collect())):
+        low, high = sorted((group[a], group[b]))
+        group = {k: low if g == high else g for k, g in group.items()}
+    assert replaced and replaced == {k: g for k, g in group.items() if k != g}
+    assert set(merged) == set(group.values())
+    for movie, row in plain.items():
+        for column in ("rating", "lead_actor", "lead_actress", "alternate_title"):
+            assert row[column] is None or merged[group[movie]][column] is not None
+        if movie not in replaced and movie not in replaced.values():
+            assert merged[movie] == row

@@ -23,7 +23,7 @@ JOBS = {
         "duplicate_key_report", "raw_null_profile", "cleaned_null_profile", "title_type_counts",
         "akas_per_title", "region_title_counts", "credit_category_counts", "profession_counts",
         "approx_top_people", "people_without_credits", "credits_by_decade", "episode_number_gaps",
-        "rating_vote_bands")},
+        "rating_vote_bands", "episode_master")},
     **{name: getattr(rating_updates, name) for name in ("rating_history", "trending_movies", "ratings_as_of_update")},
     "likely_duplicate_movies": matching.likely_duplicate_movies,
     "title_language_coverage": localisation.title_language_coverage,
