@@ -103,6 +103,7 @@ TITLES = TableSpec(
         ("genres", _c("genres")),
     ),
     dropped=("endYear",),
+    decisive=("genres",),
 )
 
 CREW = TableSpec(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import not_blank, title_case, trim_spaces
 from marquee.operators.dedup import first_per_category, first_per_group
 from marquee.operators.joins import lookup_join
+from marquee.plans.cleaners import SPECS
 
 MASTER_COLUMNS: tuple[str, ...] = (
     "movie_id", "title", "original_title", "year", "runtime", "genres",
@@ -27,6 +28,15 @@ MASTER_SCHEMA = (
     "lead_actress string, directors string"
 )
 
+# What the master reads of each cleaned table that it joins to the titles.
+MASTER_READS: dict[str, list[str]] = {
+    "title_ratings": ["tconst", "movieRating", "numVotes"],
+    "title_crew": ["tconst", "directors"],
+    "title_principals": ["tconst", "ordering", "nconst", "category"],
+    "title_akas": ["titleId", "ordering", "title", "region"],
+}
+MASTER_TABLES = ("title_basics", *MASTER_READS)
+
 # Credit categories whose first-billed person becomes a lead, and their columns.
 LEAD_CATEGORIES = {"actor": "lead_actor", "actress": "lead_actress"}
 
@@ -111,6 +121,23 @@ def build_master(
     )
 
 
+def master_from_raw(raw: dict[str, DataFrame]) -> DataFrame:
+    """The master built from the raw ``MASTER_TABLES``.
+
+    Each child table is cleaned only as far as the master reads it (see
+    ``TableSpec.apply_columns``), so wide credit and alternate-title columns
+    such as character lists are never scanned or shuffled.
+    """
+    children = [SPECS[t].apply_columns(raw[t], columns) for t, columns in MASTER_READS.items()]
+    return build_master(SPECS["title_basics"].apply(raw["title_basics"]), *children)
+
+
+def rows_of_titles(raw: DataFrame, titles: DataFrame) -> DataFrame:
+    """The rows of a raw table that belong to ``titles``, a few title ids."""
+    key = "titleId" if "titleId" in raw.columns else "tconst"
+    return raw.join(F.broadcast(titles.select(F.col("tconst").alias(key))), key, "left_semi").select(*raw.columns)
+
+
 def master_preview(master: DataFrame, n: int = 5) -> DataFrame:
     """Up to ``n`` whole master rows, the smallest movie ids (a stable preview)."""
     return master.orderBy("movie_id").limit(n)

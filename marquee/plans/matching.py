@@ -12,8 +12,7 @@ from marquee.functions.text import parse_int
 from marquee.operators.dedup import keep_one_per_key
 from marquee.operators.graph import connected_components
 from marquee.plans.cleaners import ALTERNATE_TITLES, PEOPLE, TITLES
-from marquee.plans.master import build_master
-from marquee.plans.reports import MASTER_READS
+from marquee.plans.master import MASTER_READS, build_master
 from marquee.sources.tables import cleaned_columns, cleaned_table, raw_table
 from marquee.sources.workspace import fresh_folder
 

@@ -22,14 +22,14 @@ from marquee.operators.profile import null_profile
 from marquee.operators.sample import sample_rows
 from marquee.plans import analytics as A
 from marquee.plans.cleaners import ALTERNATE_TITLES, CLEANERS, RAW_TABLES, SPECS
-from marquee.plans.master import MASTER_COLUMNS, build_master
+from marquee.plans.master import MASTER_COLUMNS, MASTER_TABLES, build_master, master_from_raw
 from marquee.plans.metrics import run_averages
 from marquee.plans.reports import movie_master
 from marquee.sources import jdbc
 from marquee.sources.catalog import incomplete_tables
-from marquee.sources.tables import raw_table, stored_table
+from marquee.sources.tables import raw_table, stored_table, table_path
 from marquee.sources.text_files import read_csv_typed, read_tsv, write_csv, write_tsv
-from marquee.sources.workspace import fresh_folder
+from marquee.sources.workspace import fresh_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -125,6 +125,11 @@ def read_raw_catalog(
     return {n: raw_table(spark, raw_dir, n) for n in RAW_TABLES}
 
 
+def master_from_dump_files(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """The movie master straight from published dumps: ``<table>.tsv``, tab-separated and without quoting."""
+    return master_from_raw({t: read_tsv(spark, table_path(dump_dir, t, ".tsv"), SPECS[t].columns, quote="") for t in MASTER_TABLES})
+
+
 def clean_all(
     spark: SparkSession,
     raw_dir: str,
@@ -217,17 +222,21 @@ def publish_tables(
 ) -> PublishResult:
     """Build the master, replace database ``table`` with it and read it back.
 
-    The row count is observed during the write; ``seconds`` times build, count
-    and write together.  At most ``connections`` tasks write at a time.
+    The master is first stored by all tasks; ``connections`` tasks then write it to
+    the database, so few connections do not slow the joins down, and a lost one
+    does not repeat them.  ``seconds`` times build, count and write together.
+    Reading back uses as many connections, up to one for each core.
     """
     obs, metric = _count_metric("published")
     start = time.perf_counter()
-    master = master_from_tables(tables).coalesce(connections).observe(obs, metric)
-    jdbc.write_table(master, url, table, properties)
+    master = stored(master_from_tables(tables).observe(obs, metric), "published")
+    jdbc.write_table(master, url, table, properties, num_partitions=connections)
     rows = int(obs.get["rows"])
     seconds = time.perf_counter() - start
     log.info("published %d rows to %s in %.1f s", rows, table, seconds)
-    back = jdbc.normalise_names(jdbc.read_table(spark, url, table, properties), list(MASTER_COLUMNS))
+    slices = min(connections, spark.sparkContext.defaultParallelism)
+    back = jdbc.read_table_balanced(spark, url, table, "votes", slices, properties, spread="title")
+    back = jdbc.normalise_names(back, list(MASTER_COLUMNS))
     return PublishResult(table, rows, seconds, back)
 
 
@@ -262,12 +271,15 @@ def jdbc_partitioned_read(
 ) -> DataFrame:
     """Publish the master, then read it back in parallel slices of ``column``.
 
-    ``lower`` and ``upper`` shape the slices; one left out is the database's
-    own MIN or MAX of the column.  Rows outside them are read as well.
+    The slices hold about equally many rows.  ``lower`` and ``upper``, if given,
+    ask for slices of equal width between them instead; one left out is the
+    database's own MIN or MAX of the column.  Rows outside them are read as well.
     """
     if url is None:
         url, properties = jdbc.default_connection(spark)
     publish_master(spark, raw_dir, url=url, table=table, properties=properties)
+    if lower is None and upper is None:
+        return jdbc.normalise_names(jdbc.read_table_balanced(spark, url, table, column, slices, properties, spread="title"), list(MASTER_COLUMNS))
     if lower is None or upper is None:
         lowest, highest = jdbc.column_bounds(spark, url, table, column, properties)
         lower, upper = lowest if lower is None else lower, highest if upper is None else upper
@@ -281,12 +293,13 @@ def jdbc_export_people(
     url: str | None = None,
     table: str = "people",
     properties: dict[str, str] | None = None,
+    connections: int = 32,
 ) -> DataFrame:
     """Store the cleaned people (lists as JSON text) in a database table, read back."""
     if url is None:
         url, properties = jdbc.default_connection(spark)
     people = CLEANERS["name_basics"](raw_table(spark, raw_dir, "name_basics"))
-    jdbc.write_table(people, url, table, properties)
+    jdbc.write_table(people, url, table, properties, num_partitions=connections)
     back = jdbc.read_table(spark, url, table, properties)
     return jdbc.normalise_names(back, ["nconst", "primaryName", "primaryProfession", "knownForTitles"])
 
@@ -306,8 +319,8 @@ def clean_and_build_master(
     result = clean_catalog(spark, read_raw_catalog(spark, raw_dir, fmt, quote=quote), out_dir)
     if "title_basics" in result.failures:
         raise RuntimeError(f"titles could not be cleaned: {result.failures['title_basics']}")
-    stored = {n: stored_table(spark, out_dir, n) for n, _, _ in result.counts}
-    master = master_from_tables(stored)
+    tables = {n: stored_table(spark, out_dir, n) for n, _, _ in result.counts}
+    master = master_from_tables(tables)
     master.printSchema()
     master.orderBy("movie_id").show(preview_rows, truncate=False)
     return master

@@ -14,9 +14,8 @@ from marquee.operators import profile
 from marquee.operators.sample import sample_by_key
 from marquee.plans import analytics as A
 from marquee.plans import master as M
-from marquee.plans.cleaners import CLEANERS, RAW_TABLES, SPECS
-from marquee.sources.tables import cleaned_columns, cleaned_table, raw_table, table_path
-from marquee.sources.text_files import read_tsv
+from marquee.plans.cleaners import CLEANERS, RAW_TABLES
+from marquee.sources.tables import cleaned_columns, cleaned_table, raw_table
 
 # Raw key columns of each catalogue table, as the cleaners key them.
 RAW_KEYS: dict[str, tuple[str, ...]] = {
@@ -29,14 +28,6 @@ RAW_KEYS: dict[str, tuple[str, ...]] = {
     "name_basics": ("nconst",),
 }
 
-# What the movie master reads of each table it joins to the titles.
-MASTER_READS: dict[str, list[str]] = {
-    "title_ratings": ["tconst", "movieRating", "numVotes"],
-    "title_crew": ["tconst", "directors"],
-    "title_principals": ["tconst", "ordering", "nconst", "category"],
-    "title_akas": ["titleId", "ordering", "title", "region"],
-}
-
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -79,25 +70,9 @@ def clean_credits(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- master
 
 
-def master_of(raw: dict[str, DataFrame]) -> DataFrame:
-    """The movie master built from the five raw tables it joins, by name.
-
-    Each child table is cleaned only as far as the master reads it (see
-    ``TableSpec.apply_columns``), so wide credit and alternate-title columns
-    such as character lists are never scanned or shuffled.
-    """
-    return M.build_master(
-        SPECS["title_basics"].apply(raw["title_basics"]), *[SPECS[t].apply_columns(raw[t], columns) for t, columns in MASTER_READS.items()]
-    )
-
-
 def movie_master(spark: SparkSession, location: str) -> DataFrame:
-    return master_of({t: raw_table(spark, location, t) for t in ("title_basics", *MASTER_READS)})
-
-
-def master_from_dump_files(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """The movie master straight from published dumps: ``<table>.tsv``, tab-separated and without quoting."""
-    return master_of({t: read_tsv(spark, table_path(dump_dir, t, ".tsv"), SPECS[t].columns, quote="") for t in ("title_basics", *MASTER_READS)})
+    """The movie master built from the five raw tables it joins."""
+    return M.master_from_raw({t: raw_table(spark, location, t) for t in M.MASTER_TABLES})
 
 
 def episode_master(spark: SparkSession, location: str) -> DataFrame:
@@ -109,7 +84,12 @@ def episode_master(spark: SparkSession, location: str) -> DataFrame:
 
 
 def master_preview(spark: SparkSession, location: str, n: int = 5) -> DataFrame:
-    return M.master_preview(movie_master(spark, location), n)
+    """Up to ``n`` master rows, those of the smallest movie ids.
+
+    The movies are chosen first, and of the other tables only their rows are cleaned and joined.
+    """
+    chosen = cleaned_columns(spark, location, "title_basics", ["tconst"]).orderBy("tconst").limit(n)
+    return M.master_from_raw({t: M.rows_of_titles(raw_table(spark, location, t), chosen) for t in M.MASTER_TABLES})
 
 
 def master_completeness(spark: SparkSession, location: str) -> DataFrame:
@@ -145,7 +125,7 @@ def titles_by_year_range(spark: SparkSession, location: str) -> DataFrame:
 
 
 def top_genres(spark: SparkSession, location: str) -> DataFrame:
-    return A.top_genres(clean_titles(spark, location))
+    return A.top_genres(cleaned_columns(spark, location, "title_basics", ["genres"]))
 
 
 # ---------------------------------------------------------------- catalogue analytics
@@ -161,7 +141,7 @@ def top_movies_per_year(spark: SparkSession, location: str) -> DataFrame:
 
 
 def genre_counts(spark: SparkSession, location: str) -> DataFrame:
-    return A.genre_counts(clean_titles(spark, location))
+    return A.genre_counts(cleaned_columns(spark, location, "title_basics", ["genres"]))
 
 
 def ratings_by_year(spark: SparkSession, location: str) -> DataFrame:
@@ -213,7 +193,7 @@ def approx_top_people(spark: SparkSession, location: str) -> DataFrame:
 
 def person_filmography(spark: SparkSession, location: str) -> DataFrame:
     people = cleaned_columns(spark, location, "name_basics", ["nconst", "primaryName", "knownForTitles"])
-    return A.person_filmography(people, clean_titles(spark, location))
+    return A.person_filmography(people, cleaned_columns(spark, location, "title_basics", ["tconst", "primaryTitle", "startYear"]))
 
 
 def profession_counts(spark: SparkSession, location: str) -> DataFrame:

@@ -4,7 +4,7 @@ A spec becomes exactly one ``where``, one keyed aggregate and one ``select``.
 Row rules see the raw text, before any conversion (so a rule such as "season
 is not null" tests the text, and blank tests precede trimming).  The surviving
 row of a key is the one with the smallest raw payload, compared in raw column
-order with nulls first, and conversions run after the choice, on one row per
+order (``decisive`` columns before the others) with nulls first, and conversions run after the choice, on one row per
 key only.
 """
 
@@ -34,6 +34,8 @@ class TableSpec:
     outputs:  output column name -> expression over raw columns, in output
               order; raw columns the spec does not know pass through after them.
     dropped:  raw columns removed from the output.
+    decisive: raw columns compared first when several rows of a key are valid,
+              narrow ones that many reports read.
     inputs:   output column name -> the raw columns it reads, where that is not
               just the raw column of the same name.
     """
@@ -45,6 +47,7 @@ class TableSpec:
     outputs: tuple[tuple[str, ColumnFn], ...]
     dropped: tuple[str, ...] = field(default=())
     inputs: tuple[tuple[str, tuple[str, ...]], ...] = field(default=())
+    decisive: tuple[str, ...] = field(default=())
 
     def keep(self) -> Column:
         """The conjunction of the row rules (null counts as false)."""
@@ -70,6 +73,11 @@ class TableSpec:
             for name, expr in self.key
         ]
 
+    def payload(self, raw: DataFrame) -> list[str]:
+        """Raw columns besides the key, in the order in which rows of a key are compared."""
+        rest = [c for c in raw.columns if c not in self.identity_keys()]
+        return [c for c in self.decisive if c in rest] + [c for c in rest if c not in self.decisive]
+
     def convert(self, df: DataFrame) -> DataFrame:
         """Apply the output expressions to rows that still hold raw text."""
         known = set(self.columns)
@@ -85,9 +93,7 @@ class TableSpec:
 
     def dedup_raw(self, raw: DataFrame) -> DataFrame:
         """One kept raw row per key, still as raw text (the surviving row choice)."""
-        ident = self.identity_keys()
-        payload = [c for c in raw.columns if c not in ident]
-        picked = keep_one_per_key(self.validated(raw), self.key_columns(), payload)
+        picked = keep_one_per_key(self.validated(raw), self.key_columns(), self.payload(raw))
         return picked.select(*[F.col(f"`{c}`") for c in raw.columns])
 
     def apply(self, raw: DataFrame) -> DataFrame:
@@ -106,8 +112,7 @@ class TableSpec:
         columns of ``apply(raw)``, while later (often wide) columns are never
         scanned or shuffled.
         """
-        ident = self.identity_keys()
-        payload = [c for c in raw.columns if c not in ident]
+        payload = self.payload(raw)
         needed = {r for out in columns for r in self._reads(out)}
         last = max((payload.index(c) for c in needed if c in payload), default=-1)
         picked = keep_one_per_key(self.validated(raw), self.key_columns(), payload[: last + 1])

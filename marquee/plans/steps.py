@@ -169,7 +169,7 @@ def sort_desc(spark: SparkSession, location: str) -> DataFrame:
 
 def top_k(spark: SparkSession, location: str) -> DataFrame:
     """The ten commonest whole genre strings of cleaned movies."""
-    return A.top_genres(cleaned_columns(spark, location, "title_basics", ["tconst", "genres"]))
+    return A.top_genres(cleaned_columns(spark, location, "title_basics", ["genres"]))
 
 
 # ---------------------------------------------------------------- scalar functions

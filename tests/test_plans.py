@@ -31,6 +31,12 @@ def test_master_scans_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<tconst:string,averageRating:string,numVotes:string>" in text
 
 
+def test_genre_reports_move_genres_only(spark, sf001):
+    for report in (reports.top_genres, reports.genre_counts):
+        text = plan(report(spark, sf001))
+        assert "originalTitle" not in text and "runtimeMinutes" not in text
+
+
 def test_master_joins_need_no_extra_shuffle_of_movies(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

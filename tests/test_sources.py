@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.plans import pipeline
+from marquee.plans import pipeline, reports
 from marquee.plans.cleaners import CLEANERS, RAW_TABLES
 from marquee.sources import catalog, jdbc
 from marquee.sources.tables import raw_table
@@ -105,6 +105,17 @@ def test_jdbc_overwrite_and_json_lists(spark):
     assert back == [(1, None, "[]"), (2, "", None)]
 
 
+def test_balanced_read_has_even_slices(spark, sf001):
+    url, props = jdbc.default_connection(spark)
+    back = pipeline.jdbc_partitioned_read(spark, sf001)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert back.count() == reports.movie_master(spark, sf001).count() == sum(sizes)
+    assert back.rdd.getNumPartitions() >= 7 and max(sizes) <= 2 * sum(sizes) / 8
+    for rows in ([], [(None, None)], [(1, "a")] * 9 + [(None, None)] * 5):
+        jdbc.write_table(spark.createDataFrame(rows, "votes int, title string"), url, "few", props)
+        assert jdbc.read_table_balanced(spark, url, "few", "votes", 4, props, "title").count() == len(rows)
+
+
 def test_sliced_read_returns_every_row_once(spark):
     url, props = jdbc.default_connection(spark, "marquee_tests")
     rows = [(i, None if i % 7 == 0 else i * 10) for i in range(50)]
