@@ -7,7 +7,8 @@ with its position.  Together they cover the whole text, so the fingerprint grows
 with it and shows every edit.
 
 Two fingerprints are compared by position: shared anchors count when they sit
-at about the shift that most shared anchors have.
+at about the shift that the shared anchors around them have.  The shift may change along
+the text, so an inserted passage does not hide what follows it.
 """
 
 from __future__ import annotations
@@ -77,9 +78,13 @@ def _firsts(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], places[new] & 0x7FFFFFFF
 
 
-def _in_place(a: np.ndarray, b: np.ndarray, shift: int) -> int:
-    """How many of ``a`` have an equal anchor in ``b`` at about ``shift`` places before."""
-    hashes, wanted = a >> 31 << 31, (a & 0x7FFFFFFF) - shift
+def _in_place(a: np.ndarray, b: np.ndarray, at: np.ndarray, shifts: np.ndarray) -> int:
+    """How many of ``a`` have an equal anchor in ``b`` at about the right place.
+
+    From each place in ``at`` on, texts are moved against each other by the number in ``shifts``.
+    """
+    hashes, places = a >> 31 << 31, a & 0x7FFFFFFF
+    wanted = places - shifts[np.maximum(np.searchsorted(at, places, side="right") - 1, 0)]
     low = hashes + np.clip(wanted - SHIFT, 0, 0x7FFFFFFF)
     at = np.searchsorted(b, low)
     near = np.append(b, -1)[at]
@@ -89,8 +94,8 @@ def _in_place(a: np.ndarray, b: np.ndarray, shift: int) -> int:
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """The share (0 to 1) of the anchors of both texts that they share in place.
 
-    The usual shift is the one about which most anchors lie, by the first place
-    of each.  Two empty texts are alike.
+    How far the texts are moved against each other is read, all along the text, from anchors
+    whose neighbours agree, by the first place of each.  Two empty texts are alike.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
@@ -101,11 +106,15 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     _, i, j = np.intersect1d(ours, theirs, assume_unique=True, return_indices=True)
     if not len(i):
         return 0.0
-    shifts = np.sort(at[i] - there[j])
-    reach = np.searchsorted(shifts, shifts + SHIFT, side="right") - np.arange(len(shifts))
-    most = int(reach.argmax())
-    shift = int(shifts[most + reach[most] // 2])
-    shared = min(_in_place(a, b, shift), _in_place(b, a, -shift))
+    order = np.argsort(at[i])
+    at, there = at[i][order], there[j][order]
+    shifts = at - there
+    close = np.abs(np.diff(shifts)) <= SHIFT
+    agree = np.append(close, False) | np.append(False, close)
+    if agree.any():
+        at, there, shifts = at[agree], there[agree], shifts[agree]
+    back = np.argsort(there)
+    shared = min(_in_place(a, b, at, shifts), _in_place(b, a, there[back], -shifts[back]))
     return shared / (len(a) + len(b) - shared)
 
 

@@ -46,6 +46,21 @@ NOTICES = (
     Notice("apache-2.0", "apache license version 2 0", "apache license version 2"),
     Notice("gpl-3.0", "gnu general public license version 3", "gnu general public license version 3"),
     Notice("gpl-2.0", "gnu general public license version 2", "gnu general public license version 2"),
+    Notice(
+        "gpl-3.0", "gnu general public license as published by the free software foundation either version 3 of the license",
+        "either version 3 of the license",
+    ),
+    Notice(
+        "gpl-2.0", "gnu general public license as published by the free software foundation either version 2 of the license",
+        "either version 2 of the license",
+    ),
+    Notice("gpl-3.0", "gpl v3", "gpl v3"),
+    Notice("gpl-3.0", "gplv3", "gplv3"),
+    Notice("gpl-2.0", "gpl v2", "gpl v2"),
+    Notice("gpl-2.0", "gplv2", "gplv2"),
+    Notice("agpl-3.0", "gnu affero general public license version 3", "affero general public license version 3"),
+    Notice("apache-2.0", "apache 2 0", "apache 2 0"),
+    Notice("mit", "spdx license identifier mit", "spdx license identifier mit"),
     Notice("lgpl", "gnu lesser general public license", "lesser general public license"),
     Notice("mpl-2.0", "mozilla public license version 2 0", "mozilla public license"),
     Notice("cc-by-nc", "cc by nc", "cc by nc"),

@@ -107,7 +107,7 @@ def plan_mix(
     ``docs`` with the added names are replaced.
     """
     named = docs.select(
-        *[c for c in docs.columns if c not in ("size", "source_size", "target", "shards")],
+        *[F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "shards", "__block", "__source", "__place")],
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(blocks)).cast("int").alias("__block"),
     )
@@ -141,12 +141,19 @@ def plan_mix(
 
 
 def mix_documents(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: each taken document once per take, with its ``shard``,
-    partitioned by shard and shuffled within it by a keyed hash."""
-    taken = plan_mix(docs, seed=seed, id_col=id_col, **options).select(*docs.columns, F.posexplode("shards").alias("take", "shard"))
+    """The mix itself: each taken document once per take, with its ``take`` and ``shard``.
+
+    Documents are shuffled within each shard by a keyed hash.  A shard is dealt over
+    several tasks, by ranges of that hash, where the session has more shuffle partitions
+    than there are shards.  Columns of ``docs`` with the added names are replaced.
+    """
+    docs = docs.drop("take", "shard", "__block", "__order", "__part")
+    taken = plan_mix(docs, seed=seed, id_col=id_col, **options).select(*[f"`{c}`" for c in docs.columns], F.posexplode("shards").alias("take", "shard"))
+    parts = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // options.get("shards", 64))
     return (
         taken.withColumn("__order", F.xxhash64(F.lit(seed), "shard", "take", id_col))
-        .repartition("shard").sortWithinPartitions("shard", "__order").drop("__order")
+        .withColumn("__part", F.floor((F.col("__order") / 2.0**64 + 0.5) * parts))
+        .repartition("shard", "__part").sortWithinPartitions("shard", "__order").drop("__order", "__part")
     )
 
 

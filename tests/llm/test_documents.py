@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm.fingerprints import as_text, compare_fingerprints, fingerprint, likeness
 from marquee.llm.licenses import find_licenses, license_report
@@ -90,6 +91,15 @@ def test_versions_need_no_words_before_the_name(documents):
     assert found == {(0, "gpl-3.0"), (1, "apache-2.0"), (2, "cc-by-sa"), (3, "lgpl")}
 
 
+def test_longer_and_shorter_forms_of_notices(documents):
+    texts = [
+        "the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or later",
+        "GNU Affero General Public License version 3", "GNU GPL v3", "License: Apache-2.0", "// SPDX-License-Identifier: MIT", "version 3 of the rules",
+    ]
+    found = {(r.doc_id, r.label) for r in find_licenses(documents(texts)).collect()}
+    assert found == {(0, "gpl"), (0, "gpl-3.0"), (1, "agpl-3.0"), (2, "gpl-3.0"), (3, "apache-2.0"), (4, "mit")}
+
+
 def test_licences_of_odd_rows(spark, odd_documents, small):
     assert find_licenses(odd_documents).count() == 0
     assert license_report(spark, small).count() == spark.read.parquet(f"{small}/documents.parquet").count()
@@ -121,6 +131,14 @@ def test_fingerprints_of_long_texts_show_every_edit():
     assert likeness(fingerprint("same words " * 3000), fingerprint("same words " * 1500)) == pytest.approx(0.5, abs=0.02)
 
 
+def test_inserted_passages_leave_texts_alike():
+    rng = np.random.default_rng(9)
+    text, other = ("".join(rng.choice(list("abcdefgh "), 6000)) for _ in range(2))
+    assert likeness(fingerprint(text), fingerprint(text[:3000] + other[:400] + text[3000:])) > 0.9
+    pieces = [text[:1500], other[:300], text[1500:3000], other[300:600], text[3000:4500], other[600:900], text[4500:]]
+    assert likeness(fingerprint(text), fingerprint("".join(pieces))) > 0.8
+
+
 def test_targets_share_what_is_over():
     assert source_targets([100, 100, 100], [5, 2, 1], 1.5, 2.0) == pytest.approx([200, 500 / 3, 250 / 3])
     assert source_targets([0, 10], [5, 2], 1.5, 2.0) == pytest.approx([0, 15])
@@ -148,6 +166,21 @@ def test_mix_is_near_its_targets_and_repeatable(spark, data_root):
     assert mixed.count() == sum(len(r.shards) for r in rows.values())
 
 
+def test_mix_replaces_clashing_columns_and_spreads_shards(spark, documents):
+    docs = documents([f"text {k}" for k in range(400)], take=["x"] * 400, shard=["x"] * 400, __block=["x"] * 400)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        mixed = mix_documents(docs, shards=2)
+        assert mixed.columns == ["doc_id", "text", "lang", "source", "take", "shard"]
+        tasks = mixed.withColumn("task", F.spark_partition_id()).groupBy("shard").agg(F.count_distinct("task").alias("tasks")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert [r.tasks > 4 for r in tasks] == [True, True]
+
+
 def test_mix_of_odd_rows(odd_documents):
     assert plan_mix(odd_documents).count() == odd_documents.count()
     assert mix_documents(odd_documents.limit(0)).count() == 0

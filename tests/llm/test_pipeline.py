@@ -17,3 +17,10 @@ def test_odd_and_empty_documents_pass(spark, small, odd_documents):
     for docs in (odd_documents, odd_documents.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             docs = corpus_pipeline.stored(stage(spark, docs, small), "test-odd")
+
+
+def test_repeated_rows_of_a_document_become_one(spark, small):
+    rows = [(7, "one two three four five six seven"), (7, "one two three four five six seven"), (8, "one two three four five six seven"), (9, "x"), (None, "y"), (None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, small)
+    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 0, 7, 9]
