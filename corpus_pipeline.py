@@ -40,9 +40,10 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates, once if its row is repeated."""
-    kept = without(docs, near_duplicate_groups(docs).where("doc_id <> group_id"))
-    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
-    return without(kept, repeated).union(kept.join(repeated.select("doc_id"), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    # Ids are stored before they are used, so that they are found once and Spark knows how many there are.
+    kept = without(docs, stored(near_duplicate_groups(docs).where("doc_id <> group_id").select("doc_id"), "near-duplicates"))
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-documents")
+    return without(kept, repeated).union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
