@@ -31,21 +31,25 @@ MOST_COORDINATES = 256
 def _item_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, owner = shingles(split_words(batch.column("text")), size)
+            words = split_words(batch.column("text"))
+            hashes, owner = shingles(words, size)
             owner, hashes, _ = distinct_pairs(owner, hashes)
             counts = np.bincount(owner, minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), as_lists(hashes.view(np.int64), counts, pa.int64())], names=["id", "shingles"]
+                [batch.column("id"), as_lists(hashes.view(np.int64), counts, pa.int64()), pa.array(np.minimum(words.lengths, size), pa.int32())],
+                names=["id", "shingles", "shingle_words"],
             )
 
     return run
 
 
-def _known_shingles(size: int, bitmap):
+def _known_shingles(sizes: list[int], bitmap):
+    """The shingles of each of ``sizes`` words that the bitmap may hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = bitmap.value
         for batch in slices(batches):
-            hashes, owner = shingles(split_words(batch.column("text")), size)
+            words = split_words(batch.column("text"))
+            hashes, owner = map(np.concatenate, zip(*[shingles(words, size) for size in sizes]))
             hit = may_hold(known, hashes)
             owner, hashes, _ = distinct_pairs(owner[hit], hashes[hit])
             counts = np.bincount(owner, minlength=batch.num_rows)
@@ -103,6 +107,7 @@ def find_benchmark_items(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     shingle_words: int = 5,
+    least_words: int = 3,
     containment: float = 0.8,
     miss: float = 1e-5,
 ) -> DataFrame:
@@ -111,23 +116,25 @@ def find_benchmark_items(
     Returns the two ids (as ``doc_id`` and ``item_id`` by default) and
     ``containment``, the exact share of the item's distinct word shingles that
     the document holds.  Words are split at white space, A-Z in lower case.  An
-    item with fewer words than a shingle is one shingle and is found only in
-    documents of exactly these words.  Null, empty and blank texts and rows with
+    item with fewer words than a shingle is one shingle and is found wherever
+    its words stand in a row.  Below ``least_words`` words, which clean texts repeat by chance, it is
+    found only in documents of exactly these words.  Null, empty and blank texts and rows with
     null ids match nothing; repeated rows count once.
     """
     named = lambda df, i, t: df.select(F.col(i).cast("long").alias("id"), F.col(t).cast("string").alias("text")).where("id is not null and text is not null")
     item_sets = stored(
-        in_batches(named(items, item_id_col, item_text_col), _item_sets(shingle_words), "id long, shingles array<long>")
+        in_batches(named(items, item_id_col, item_text_col), _item_sets(shingle_words), "id long, shingles array<long>, shingle_words int")
         .where("size(shingles) > 0"),
         "item-shingles",
     )
     bitmap = bitmap_of(item_sets.select(F.explode("shingles")))
-    smallest = item_sets.agg(F.min(F.size("shingles"))).first()[0] or 1
+    smallest, sizes = item_sets.agg(F.min(F.size("shingles")), F.collect_set("shingle_words")).first()
+    sizes = sorted({shingle_words, *(n for n in sizes if n >= least_words)})
     spark = docs.sparkSession
     doc_sets = stored(
         in_batches(
             named(docs, id_col, text_col),
-            _known_shingles(shingle_words, spark.sparkContext.broadcast(bitmap)),
+            _known_shingles(sizes, spark.sparkContext.broadcast(bitmap)),
             "id long, shingles array<long>",
         ),
         "known-shingles",
@@ -135,7 +142,7 @@ def find_benchmark_items(
     keyed = lambda sets, least, name: (
         in_batches(sets, _keys(least, containment, miss), "id long, keys array<long>").select(F.col("id").alias(name), F.explode("keys").alias("key"))
     )
-    pairs = keyed(doc_sets, smallest, "doc").join(keyed(item_sets, None, "item"), "key").select("doc", "item").distinct()
+    pairs = keyed(doc_sets, smallest or 1, "doc").join(keyed(item_sets, None, "item"), "key").select("doc", "item").distinct()
     held = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
     return (
         pairs.join(doc_sets.select(F.col("id").alias("doc"), F.col("shingles").alias("held")), "doc")

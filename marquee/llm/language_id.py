@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from marquee.llm.storage import in_batches
 from marquee.llm.words import slices
@@ -136,16 +135,20 @@ def _predict(model):
 
 
 def labelled_samples(labelled: DataFrame, pieces: int, piece_chars: int) -> dict[str, str]:
-    """For each language, text from ``pieces`` documents at most, picked by a
-    hash of their text; ``piece_chars`` characters from the middle of each."""
-    start = F.greatest(F.lit(1), (F.char_length("text") - piece_chars) / 2).cast("int")
-    texts = labelled.where("lang is not null and text rlike '[^\\\\x00-\\\\x40]'").select(
-        "lang", F.xxhash64("text").alias("order"), F.substring("text", start, F.lit(piece_chars)).alias("piece")
+    """For each language, up to ``pieces`` passages of ``piece_chars`` characters.
+
+    Whole texts are divided into passages, and every different passage has the same chance:
+    hashes deal them into ``pieces`` buckets, and the smallest hash of each bucket is taken.
+    """
+    passages = labelled.where("lang is not null").select(
+        "lang", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece_chars}}}"), F.lit(0))).alias("piece")
     )
-    first = Window.partitionBy("lang").orderBy("order", "piece")
-    rows = texts.distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= pieces).collect()
+    hashed = passages.where("piece rlike '[^\\\\x00-\\\\x40]'").withColumn("order", F.xxhash64("piece"))
+    # Only hashes are grouped; the texts of the few chosen ones are then looked up.
+    chosen = hashed.groupBy("lang", F.pmod("order", F.lit(pieces)).alias("bucket")).agg(F.min("order").alias("order"))
+    rows = hashed.join(F.broadcast(chosen.select("lang", "order")), ["lang", "order"], "left_semi").distinct().collect()
     out: dict[str, str] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["place"])):
+    for row in sorted(rows, key=lambda r: (r["lang"], r["order"], r["piece"])):
         out[row["lang"]] = out.get(row["lang"], "") + row["piece"] + "\n"
     return out
 
@@ -161,8 +164,8 @@ def identify_languages(
 ) -> DataFrame:
     """Each document's id, ``lang_pred`` and ``score``, the chosen language's share (0 to 1).
 
-    ``labelled`` holds texts and their language; ``pieces`` x ``piece_chars``
-    characters per language are learned.  ``lang_pred`` is one of those
+    ``labelled`` holds texts and their language; up to ``pieces`` passages of ``piece_chars``
+    characters per language are learned, from anywhere in the texts.  ``lang_pred`` is one of those
     languages, of equals the first by name, or ``und`` with score 0 when the text is
     null or has no letter, or when nothing was learned.  Every row gets a result.
     """

@@ -101,6 +101,14 @@ def test_items_match_exact_containment(spark, documents):
     assert found == {(d, k) for d, t in enumerate(texts) for k, i in enumerate(items) if held(t, i)}
 
 
+def test_short_items_inside_long_documents(spark, documents):
+    filler = " ".join(f"w{k}" for k in range(500))
+    items = spark.createDataFrame([(0, "four words in Row"), (1, "one two three"), (2, "w7 w8"), (3, " ".join(f"w{k}" for k in range(90, 99)))], "item_id long, text string")
+    texts = [f"{filler} Four words in row {filler}", "four words row in", "one two three", f"{filler} one two\nthree", "w7 w8", "one two"]
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(documents(texts), items).collect()}
+    assert found == {(0, 0), (0, 3), (2, 1), (3, 1), (3, 3), (4, 2)}
+
+
 def test_items_of_odd_rows(spark, odd_documents):
     items = odd_documents.selectExpr("doc_id as item_id", "text")
     found = {(r.doc_id, r.item_id) for r in find_benchmark_items(odd_documents, items).collect()}

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from marquee.llm import language_model
-from marquee.llm.language_id import document_languages, identify_languages, phrase_counts, parsing_table, symbols
+from marquee.llm.language_id import document_languages, identify_languages, labelled_samples, phrase_counts, parsing_table, symbols
 from marquee.llm.language_model import document_scores, score_texts
 from marquee.llm.quality import document_quality, quality_scores
 
@@ -67,6 +67,16 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.98 * len(rows)
 
 
+def test_languages_are_learned_from_all_parts_of_texts(spark):
+    """One made-up text of numbered passages, repeated, and a short one in another language."""
+    text = "".join(f"{k:06d} abc" for k in range(5000))
+    table = spark.createDataFrame([("xx", text)] * 3 + [("yy", "a b"), ("yy", None), (None, "c")], "lang string, text string")
+    found = labelled_samples(table, 50, 10)
+    places = [int(line[:6]) for line in found["xx"].splitlines()]
+    assert found["yy"] == "a b\n" and len(set(places)) == len(places) == 50
+    assert min(places) < 1000 and max(places) >= 4000
+
+
 def test_languages_of_odd_rows(odd_documents, documents):
     learned = documents(["the cat sat on the mat with a hat"] * 3)
     found = {r.doc_id: r.lang_pred for r in identify_languages(odd_documents, learned).collect()}
