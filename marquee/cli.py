@@ -2,6 +2,7 @@
 
     spark-submit marquee/cli.py clean-all --raw s3a://bucket/raw --out s3a://bucket/cleaned
     spark-submit marquee/cli.py publish --raw ... --cleaned ... --url jdbc:... --table movie_master
+    spark-submit marquee/cli.py refresh --raw ... --store s3a://bucket/master --url jdbc:... --table movie_master
     spark-submit marquee/cli.py report movie_master --raw ... --out s3a://bucket/master
 
 The session comes from spark-submit's settings; nothing here sets cluster
@@ -16,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from marquee.plans import metrics, pipeline, reports, steps
+from marquee.plans import metrics, pipeline, refresh, reports, steps
 
 
 def _report_jobs() -> dict:
@@ -50,11 +51,16 @@ def main(argv: list[str] | None = None) -> int:
     for command in (c, p):
         command.add_argument("--quote", default='"', help="quote character of the dumps; empty for none")
     p.add_argument("--format", default="parquet", choices=["parquet", "tsv"])
-    p.add_argument("--url")
-    p.add_argument("--table", default="movie_master")
-    p.add_argument("--user")
-    p.add_argument("--password")
-    p.add_argument("--driver")
+
+    u = sub.add_parser("refresh", help="merge new deliveries into the stored master and replace a database table with it")
+    u.add_argument("--raw", required=True, help="folder with the deliveries, and with the catalogue on the first run")
+    u.add_argument("--store", required=True, help="folder that keeps the master between runs")
+    for command in (p, u):
+        command.add_argument("--url")
+        command.add_argument("--table", default="movie_master")
+        command.add_argument("--user")
+        command.add_argument("--password")
+        command.add_argument("--driver")
 
     r = sub.add_parser("report", help="run one report and store it as Parquet")
     r.add_argument("name", choices=sorted(_report_jobs()))
@@ -69,10 +75,13 @@ def main(argv: list[str] | None = None) -> int:
             profile_dir=args.profile_dir, multi_line=args.multi_line, quote=args.quote,
         )
         counts.show(truncate=False)
-    elif args.command == "publish":
+    elif args.command in ("publish", "refresh"):
         props = {k: v for k, v in (("user", args.user), ("password", args.password), ("driver", args.driver)) if v}
-        back = pipeline.publish_master(spark, args.raw, args.cleaned, url=args.url, table=args.table,
-                                       properties=props or None, fmt=args.format, quote=args.quote)
+        target = {"url": args.url, "table": args.table, "properties": props or None}
+        if args.command == "publish":
+            back = pipeline.publish_master(spark, args.raw, args.cleaned, fmt=args.format, quote=args.quote, **target)
+        else:
+            back = refresh.weekly_master_refresh(spark, args.raw, args.store, **target)
         print(f"published {back.count()} rows to {args.table}")
     else:
         _report_jobs()[args.name](spark, args.raw).write.mode("overwrite").parquet(args.out)

@@ -44,6 +44,7 @@ JOB_SQL: dict[str, str] = {
     "load_or_clean": "cleaned_table_counts",
     "stream_merge_title_updates": "movies_after_updates",
     "stream_join_updates": "matched_updates",
+    "weekly_master_refresh": "master_after_updates",
     "cleaned_catalog_scan": "cleaned_table_counts",
     "publish_master": "movie_master_rows",
     "master_upsert": "movie_master_rows",

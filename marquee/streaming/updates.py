@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.text import not_blank
 from marquee.plans.cleaners import RATINGS
 from marquee.plans.title_updates import first_load, latest_deliveries
-from marquee.sources.catalog import committed, listed_files
+from marquee.sources.deliveries import DeliveryStore
 from marquee.sources.tables import cleaned_table
 from marquee.sources.workspace import fresh_folder
 from marquee.streaming.cleaning import _run_to_end, prefer_disk_state, table_stream
@@ -17,49 +17,21 @@ from marquee.streaming.cleaning import _run_to_end, prefer_disk_state, table_str
 # ---------------------------------------------------------------- merging titles
 
 
-class MovieStore:
-    """Stored movies that deliveries are merged into, in any order.
-
-    A batch is appended with the newest delivery of each of its titles, withdrawn ones
-    included, and readers take the newest of all.  So a late delivery never replaces a newer one, and
-    repeating a batch after a failure changes nothing.  After every ``merge_every``
-    batches everything up to there is merged into a new base table, which bounds what is read.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 16):
-        self.spark, self.folder, self.merge_every = spark, folder.rstrip("/"), merge_every
+class MovieStore(DeliveryStore):
+    """Stored movies that delivered titles are merged into; withdrawn ones are kept as such, so that no older row returns."""
 
     def start(self, movies: DataFrame) -> None:
         """Stores the cleaned first load, unless that has been done."""
-        if not committed(self.spark, self._base(-1)):
-            first_load(movies).write.mode("overwrite").parquet(self._base(-1))
+        super().start(first_load(movies))
 
     def merge(self, updates: DataFrame, batch: int) -> None:
         """Adds delivered title rows as the stream's batch number ``batch``."""
-        latest_deliveries(updates).write.mode("overwrite").parquet(f"{self.folder}/batches/{batch}")
-        if (batch + 1) % self.merge_every == 0 and not committed(self.spark, self._base(batch)):
-            self.newest(batch).write.mode("overwrite").parquet(self._base(batch))
-
-    def newest(self, batch: int) -> DataFrame:
-        """The newest delivery of every title after ``batch``."""
-        base = (batch + 1) // self.merge_every * self.merge_every - 1
-        while not committed(self.spark, self._base(base)):
-            base -= self.merge_every
-        paths = [self._base(base), *(f"{self.folder}/batches/{k}" for k in range(base + 1, batch + 1))]
-        return self.spark.read.parquet(*paths).groupBy("tconst").agg(F.max("delivery").alias("delivery"))
-
-    def last_batch(self) -> int:
-        """The last batch that was stored whole, -1 if there is none."""
-        batches = listed_files(self.spark, f"{self.folder}/batches").select(F.col("table_name").cast("int").alias("batch")).distinct()
-        return next((r.batch for r in batches.orderBy(F.desc("batch")).limit(2).collect() if committed(self.spark, f"{self.folder}/batches/{r.batch}")), -1)
+        super().merge(latest_deliveries(updates), batch)
 
     def movies(self) -> DataFrame:
         """The cleaned movies after all batches, with the ``update_id`` each comes from (null: the first load)."""
         return self.newest(self.last_batch()).where("delivery.movie IS NOT NULL").select("delivery.movie.*", "delivery.update_id")
 
-    def _base(self, batch: int) -> str:
-        return f"{self.folder}/base/{batch + 1}"
-
 
 def merge_title_stream(store: MovieStore, updates: DataFrame, checkpoint_dir: str) -> DataFrame:
     """Merges the stream ``updates`` into ``store`` until all that is there has been read; the movies after it.
