@@ -6,6 +6,8 @@ valid row per title and load, so arrival order and repeats change nothing.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,3 +66,27 @@ def ratings_as_of_update(spark: SparkSession, location: str) -> DataFrame:
     ratings = delivered_ratings(raw_table(spark, location, "rating_updates")).withColumn("rated_at", F.col("loaded_at"))
     updates = raw_table(spark, location, "title_updates").select("update_id", "tconst", "loaded_at")
     return as_of_join(updates, ratings, "tconst", "loaded_at", {c: c for c in ("movieRating", "numVotes", "rated_at")})
+
+
+def forecast_votes(ratings: DataFrame, load: datetime.datetime | None = None) -> DataFrame:
+    """What each title's votes will be at ``load``, from its deliveries before it, with those delivered then (or null).
+
+    A straight line is fitted through a title's earlier votes; a single one is repeated, and
+    no forecast is below one vote.  ``load`` is the latest delivery by default.
+    """
+    load = load or ratings.agg(F.max("loaded_at")).first()[0]
+    at = F.lit(load).cast("timestamp_ntz")
+    earlier = F.when(F.col("loaded_at") < at, F.col("numVotes").cast("double"))
+    # Time is counted from the forecast moment, so the line's value there is its intercept.
+    line = F.regr_intercept(earlier, F.timestamp_diff("SECOND", at, F.col("loaded_at")) / 604800)
+    titles = ratings.where(F.col("loaded_at") <= at).groupBy("tconst").agg(
+        F.greatest(F.when(F.count(earlier) > 1, line).otherwise(F.avg(earlier)), F.lit(1.0)).alias("votes_forecast"),
+        F.max(F.when(F.col("loaded_at") == at, F.col("numVotes"))).alias("votes"),
+        F.count(earlier).alias("earlier"),
+    )
+    return titles.where("earlier > 0").drop("earlier")
+
+
+def votes_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Every title's votes at the latest delivery as forecast from those before, to tell early which titles become popular."""
+    return forecast_votes(delivered_ratings(raw_table(spark, location, "rating_updates")))
