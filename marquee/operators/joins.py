@@ -60,7 +60,7 @@ def lookup_join(
         return big.join(lookup, key, how)
     spark = big.sparkSession
     if not spread:
-        setting = str(spark.conf.get("spark.sql.shuffle.partitions", ""))
+        setting = str(spark.conf.get("spark.sql.shuffle.partitions"))
         spread = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     source = hot_source if hot_source is not None else big
     hot_keys = F.broadcast(top_keys(source, key, hot or spread, hot_column).withColumn("__hot", F.lit(True)))

@@ -73,3 +73,13 @@ def test_counts_from_another_source(spark):
     got = lookup_join(big, lookup, "key", "inner", hot_source=source, hot_column="k")
     want = big.join(lookup, "key", "inner")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_partition_count_left_at_its_default(spark):
+    big, lookup = skewed(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        assert lookup_join(big, lookup, "key", "inner").count() == big.join(lookup, "key").count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
