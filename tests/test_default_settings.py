@@ -4,10 +4,11 @@ import os
 
 import pytest
 
-from marquee.plans import collaboration
+from marquee.plans import collaboration, reports
 
 JOBS = [
     collaboration.collaboration_clusters,
+    reports.credits_by_decade,
 ]
 
 
