@@ -9,6 +9,7 @@ from marquee.plans import collaboration, reports
 JOBS = [
     collaboration.collaboration_clusters,
     reports.credits_by_decade,
+    reports.dangling_credit_refs,
 ]
 
 
