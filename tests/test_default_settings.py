@@ -10,6 +10,7 @@ JOBS = [
     collaboration.collaboration_clusters,
     reports.credits_by_decade,
     reports.dangling_credit_refs,
+    reports.dangling_episode_parents,
 ]
 
 
