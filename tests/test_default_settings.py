@@ -11,6 +11,7 @@ JOBS = [
     reports.credits_by_decade,
     reports.dangling_credit_refs,
     reports.dangling_episode_parents,
+    reports.episode_master,
 ]
 
 
