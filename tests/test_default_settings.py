@@ -12,6 +12,7 @@ JOBS = [
     reports.dangling_credit_refs,
     reports.dangling_episode_parents,
     reports.episode_master,
+    reports.master_with_names,
 ]
 
 
