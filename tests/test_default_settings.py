@@ -13,6 +13,7 @@ JOBS = [
     reports.dangling_episode_parents,
     reports.episode_master,
     reports.master_with_names,
+    reports.person_filmography,
 ]
 
 
