@@ -14,6 +14,7 @@ JOBS = [
     reports.episode_master,
     reports.master_with_names,
     reports.person_filmography,
+    reports.runtime_outliers,
 ]
 
 
