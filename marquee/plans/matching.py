@@ -115,7 +115,8 @@ def names_one_slip_apart(people: DataFrame) -> DataFrame:
     """Pairs of different names that one added, missing, replaced or swapped character turns into each other.
 
     ``people`` are raw rows.  Case and white space at the ends do not matter.  Each name
-    comes with its number of people.
+    comes with its number of people.  Each name has many keys, far more rows than Spark
+    expects, so the join never sends them to the driver to broadcast them.
     """
     trimmed = F.upper(F.regexp_replace("primaryName", f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z", ""))
     names = PEOPLE.validated(people).select("nconst", trimmed.alias("name")).where("name <> ''").distinct().groupBy("name").agg(F.count(F.lit(1)).alias("people"))
@@ -123,7 +124,7 @@ def names_one_slip_apart(people: DataFrame) -> DataFrame:
     a, b = (keyed.select(F.col("name").alias(f"name_{x}"), F.col("people").alias(f"people_{x}"), "key") for x in "ab")
     steps = F.levenshtein("name_a", "name_b", 2)
     swapped = (steps == 2) & (F.char_length("name_a") == F.char_length("name_b")) & swapped_neighbours(F.col("name_a"), F.col("name_b"))
-    return a.join(b, "key").where("name_a < name_b").where((steps == 1) | swapped).select("name_a", "name_b", "people_a", "people_b").distinct()
+    return a.join(b.hint("merge"), "key").where("name_a < name_b").where((steps == 1) | swapped).select("name_a", "name_b", "people_a", "people_b").distinct()
 
 
 def similar_person_names(spark: SparkSession, location: str) -> DataFrame:

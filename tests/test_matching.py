@@ -115,3 +115,9 @@ def test_merged_movies_keep_what_any_of_them_had(spark, data_root, scale):
             assert row[column] is None or merged[group[movie]][column] is not None
         if movie not in replaced and movie not in replaced.values():
             assert merged[movie] == row
+
+
+def test_keys_of_names_are_never_broadcast(spark):
+    people = people_table(spark, [("nm1", "Ann Lee"), ("nm2", "Anne Lee")])
+    plan = names_one_slip_apart(people)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
