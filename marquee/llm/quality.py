@@ -187,6 +187,21 @@ def _score(model):
     return run
 
 
+def first_by_hash(rows: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rows of ``rows`` (``id``, ``label`` and others) whose ids have the smallest hashes, in that order.
+
+    Counts by range of hashes tell first which ranges hold them, so that few other rows are sorted and sent to the driver.
+    """
+    place = F.shiftright(F.xxhash64("id"), 52)
+    held = 0
+    for row in rows.groupBy(place.alias("place")).count().orderBy("place").collect():  # 4,096 ranges at most
+        held += row["count"]
+        if held >= most:
+            rows = rows.where(place <= row["place"])
+            break
+    return rows.orderBy(F.xxhash64("id"), "id", "label").limit(most)
+
+
 def quality_scores(
     docs: DataFrame,
     labels: DataFrame,
@@ -208,10 +223,9 @@ def quality_scores(
     vectors = context.broadcast(form_vectors(texts))
     pooled = stored(in_batches(texts, _pool(vectors), "id long, features array<float>"), "document-vectors")
     known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("double").alias("label")).where("label in (0, 1)")
-    sample = pooled.join(known, "id").orderBy(F.xxhash64("id"), "id", "label").limit(most_labels).toPandas()
-    network = Network()
-    if len(sample):
-        network.fit(np.stack(sample["features"]).astype(np.float64), sample["label"].to_numpy())
+    sample = first_by_hash(pooled.join(known, "id"), most_labels).toArrow()
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    network = Network().fit(features.astype(np.float64), sample["label"].to_numpy())
     return in_batches(pooled, _score(context.broadcast(network)), "id long, score double").withColumnRenamed("id", id_col)
 
 

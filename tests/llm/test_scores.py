@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.llm import language_model
 from marquee.llm.language_id import document_languages, identify_languages, labelled_samples, phrase_counts, parsing_table, symbols
 from marquee.llm.language_model import document_scores, score_texts
-from marquee.llm.quality import document_quality, quality_scores
+from marquee.llm.quality import document_quality, first_by_hash, quality_scores
 
 
 def test_quality_on_held_out_labels(spark, data_root):
@@ -52,6 +52,16 @@ def brute_phrases(text, known):
     return phrases
 
 
+def test_chosen_labels_are_those_of_the_smallest_hashes(spark):
+    rows = spark.range(20_000).selectExpr("id % 15000 AS id", "id % 2 AS label")
+    ordered = rows.orderBy(F.xxhash64("id"), "id", "label").collect()
+    for most in (1, 700, 19_999, 30_000):
+        chosen = first_by_hash(rows, most)
+        assert chosen.collect() == ordered[:most]
+    sorted_rows = first_by_hash(rows, 700)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in sorted_rows  # other rows are left out before sorting
+
+
 def test_phrases_match_brute_force():
     rng = random.Random(2)
     known = "".join(rng.choice("abc") for _ in range(300))
