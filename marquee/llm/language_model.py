@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from marquee.llm.storage import in_batches, stored
 from marquee.llm.tables import TABLE_PART, summed_tables, table_parts
 from marquee.llm.words import as_lists, mix, slices, split_words
+from marquee.sources.workspace import fresh_folder
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTEXT, STRETCH = 24, 512  # subwords looked back on; length of training stretches
@@ -351,17 +352,26 @@ def _expected_uses(model):
     return run
 
 
+def in_parts(stretches: DataFrame, parts: int) -> DataFrame:
+    """``stretches`` (``bucket``, their draw, and ``ids``) stored in folders, one for each ``part``, so that a round reads only its own."""
+    folder = fresh_folder(stretches.sparkSession, "stretches")
+    part = F.shiftright(F.col("bucket").cast("long") * parts, DRAWS.bit_length() - 1).cast("int")
+    stretches.select("ids", part.alias("part")).write.partitionBy("part").parquet(folder)
+    return stretches.sparkSession.read.schema("ids array<int>, part int").parquet(folder)
+
+
 def part_of_round(stretches: DataFrame, turn: int, turns: int, count: int) -> DataFrame:
-    """The stretches, of ``count``, that round ``turn`` of ``turns`` reads.
+    """The stretches (see ``in_parts``), of ``count``, that round ``turn`` of ``turns`` reads.
 
     All rounds together read every stretch.  If there are few, their parts overlap, so that each has enough to learn from.
     """
-    width = min(DRAWS, max(-(-DRAWS // turns), DRAWS * PART_LEAST // max(count, 1)))
-    return stretches.where(F.pmod(F.col("bucket") - F.lit(turn * width % DRAWS), F.lit(DRAWS)) < width)
+    wanted = min(turns, -(-turns * PART_LEAST // max(count, 1)))
+    return stretches.where(F.col("part").isin([(turn + k) % turns for k in range(wanted)]))
 
 
 def train(stretches: DataFrame, company: np.ndarray, begins: np.ndarray, turns: int) -> Attention:
     """The model after ``turns`` rounds of expectation-maximisation over ``stretches`` (``bucket``, their draw, and ``ids``)."""
+    stretches = in_parts(stretches, turns)
     count = stretches.count()
     counts = company[:, : COMPANY // 2].sum(1) + 0.5
     classes, opening = subword_classes(company, begins)

@@ -149,9 +149,12 @@ def test_every_subword_of_every_text_is_trained_on():
 
 
 def test_rounds_of_training_read_every_stretch(spark):
-    rows = spark.range(0, language_model.DRAWS, 100_003).select(F.col("id").cast("int").alias("bucket"))
-    for turns, count in ((9, 10**7), (9, 20_000), (9, 5), (1, 10**7), (4, 10**6)):
-        parts = [{r.bucket for r in language_model.part_of_round(rows, turn, turns, count).collect()} for turn in range(turns)]
-        assert set().union(*parts) == {r.bucket for r in rows.collect()}
-        if count >= 10**6:
-            assert sum(map(len, parts)) <= rows.count() + turns  # each once but for the rounding
+    rows = spark.range(0, language_model.DRAWS, 1_000_003).select(F.col("id").cast("int").alias("bucket"), F.array(F.col("id").cast("int")).alias("ids"))
+    every = {r.bucket for r in rows.collect()}
+    for turns, counts in ((9, (10**7, 20_000, 5)), (1, (10**7,))):
+        parted = language_model.in_parts(rows, turns)
+        for count in counts:
+            parts = [{r.ids[0] for r in language_model.part_of_round(parted, turn, turns, count).collect()} for turn in range(turns)]
+            assert set().union(*parts) == every
+            assert count < 10**7 or sum(map(len, parts)) == len(every)  # of many, each is read once
+    assert language_model.in_parts(rows.limit(0), 9).count() == 0
