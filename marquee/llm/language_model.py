@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.storage import in_batches, stored
 from marquee.llm.tables import TABLE_PART, summed_tables, table_parts
-from marquee.llm.words import as_lists, mix, slices, split_words
+from marquee.llm.words import Words, as_lists, hashed, mix, slices, split_words
 from marquee.sources.workspace import fresh_folder
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,15 +50,15 @@ _WORKERS: dict[int, "Subwords"] = {}
 
 
 class Subwords:
-    """Subword ids of words, remembered for the words seen first."""
+    """Splits words into subwords, given by their ids."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int]):
         import tiktoken
 
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.size, self.remembered = max(ranks.values()) + 1, remembered
-        self.places: dict[str, int] = {}
-        self.ids, self.begins = np.zeros(1 << 20, np.int32), [0]
+        self.size = max(ranks.values()) + 1
+        self.spaced = np.zeros(self.size, bool)
+        self.spaced[[i for piece, i in ranks.items() if piece.startswith(b" ")]] = True
 
     @classmethod
     def of(cls, shared) -> "Subwords":
@@ -70,24 +70,21 @@ class Subwords:
         return _WORKERS[key]
 
     def encode(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word the begin and length of its ids in the returned array."""
-        if len(self.places) > self.remembered:
-            self.places, self.begins = {}, [0]
-        places, begins, encode = self.places, self.begins, self.encoding.encode_ordinary
-        found = [places.get(w, -1) for w in distinct]
-        end = begins[-1]
-        for k, place in enumerate(found):
-            if place < 0:
-                ids = encode(" " + distinct[k])
-                if end + len(ids) > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.int32)])
-                self.ids[end : end + len(ids)] = ids
-                end += len(ids)
-                places[distinct[k]] = found[k] = len(begins) - 1
-                begins.append(end)
-        at = np.array(found, np.int64)
-        limits = np.array(begins, np.int64)
-        return self.ids, limits[at], limits[at + 1] - limits[at]
+        """For each word the begin and length of its ids in the returned array.
+
+        All words are encoded in one call, each led by a space.  Words hold no spaces, so the
+        subwords that begin with one tell the words apart.  Only where a word ends in white space of another
+        kind can a subword reach into the next word; then each word is encoded by itself.
+        """
+        if not len(distinct):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        ids = self.encoding.encode_to_numpy(" " + " ".join(distinct), disallowed_special=()).astype(np.int32)
+        begins = np.flatnonzero(self.spaced[ids])
+        if len(begins) == len(distinct):
+            return ids, begins, np.diff(np.append(begins, len(ids)))
+        each = [self.encoding.encode_ordinary(" " + word) for word in distinct]
+        lengths = np.array([len(x) for x in each], np.int64)
+        return np.concatenate(each).astype(np.int32), np.cumsum(lengths) - lengths, lengths
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -100,13 +97,13 @@ class Stream:
     """Texts' subword ids one after another, each text led by ``CONTEXT`` places
     of padding (the last of them the start sign) and closed by the end sign.
 
-    ``words`` and ``hashes`` are those of ``split_words``; ``at`` says where each word's ids begin.
+    ``words`` are the texts' words; ``at`` says where each one's ids begin, and ``owner`` which text it belongs to.
     """
 
     ids: np.ndarray
     begins: np.ndarray
     at: np.ndarray
-    hashes: np.ndarray
+    words: Words
     owner: np.ndarray
 
 
@@ -123,7 +120,7 @@ def stream(texts: pa.Array, subwords: Subwords) -> Stream:
     out[np.repeat(at - before, length) + np.arange(length.sum())] = ids[np.repeat(begin - before, length) + np.arange(length.sum())]
     out[begins[1:] - 1] = subwords.size
     out[begins[:-1] + CONTEXT - 1] = -2
-    return Stream(out, begins, at, words.hashes(), owner)
+    return Stream(out, begins, at, words, owner)
 
 
 def _merge(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -171,10 +168,9 @@ def _counts(ranks, buckets: int):
         for part in slices(batches):
             s = stream(part.column("text"), subwords)
             docs += part.num_rows
-            found, n = np.unique(s.hashes, return_counts=True)
-            hashes.append(found)
-            counts.append(n)
-            held += len(found)
+            hashes.append(hashed(s.words.distinct))
+            counts.append(np.bincount(s.words.codes, minlength=len(s.words.distinct)))
+            held += len(s.words.distinct)
             if held > 3_000_000:
                 yield packed(hashes, counts)
                 hashes, counts, held = [], [], 0
@@ -278,13 +274,13 @@ class Attention:
         return np.where(ids >= 0, self.classes[ids], np.where(ids == -2, START, PAD))
 
     def explained(
-        self, stream: np.ndarray, sums: tuple[np.ndarray, ...] | None = None, targets: np.ndarray | None = None
+        self, stream: np.ndarray, sums: tuple[np.ndarray, ...] | None = None, targets: np.ndarray | None = None, by_match: bool = True
     ) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each class after the first ``CONTEXT``, given the
         ones before, and that of any class that may follow a whole word.
 
-        ``sums`` are totals to which the expected uses of matches, places and
-        values are added, for the places where ``targets`` holds.
+        ``sums`` are totals to which the expected uses of values, and of matches (``by_match``)
+        or places, are added, for the places where ``targets`` holds.
         """
         n = len(stream) - CONTEXT
         target, scaled = stream[CONTEXT:], stream * CLASSES
@@ -314,11 +310,13 @@ class Attention:
             for k, (pair, follows, weight, part) in enumerate(parts):
                 weight *= over_total
                 part *= over_good
-                matched += np.bincount(pair, part, CLASSES**2)
-                expected += np.bincount(pair, weight, CLASSES**2)
                 valued += np.bincount(follows, part, CLASSES**2)
-                placed[k] += part.sum()
-                placed[CONTEXT + k] += weight.sum()
+                if by_match:
+                    matched += np.bincount(pair, part, CLASSES**2)
+                    expected += np.bincount(pair, weight, CLASSES**2)
+                else:
+                    placed[k] += part.sum()
+                    placed[CONTEXT + k] += weight.sum()
         total = np.maximum(total, 1e-30)
         return good / total, open_ / total
 
@@ -336,7 +334,7 @@ class Attention:
         return tuple(np.log10(np.maximum(out, 1e-30)))
 
 
-def _expected_uses(model):
+def _expected_uses(model, by_match: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Attention = model.value
         sums = np.zeros(CLASSES**2), np.zeros(CLASSES**2), np.zeros(2 * CONTEXT), np.zeros(CLASSES**2)
@@ -346,7 +344,7 @@ def _expected_uses(model):
                 ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
                 lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
                 place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                own.explained(own.class_stream(ids), sums, place[CONTEXT:] >= CONTEXT)
+                own.explained(own.class_stream(ids), sums, place[CONTEXT:] >= CONTEXT, by_match)
         yield table_parts(np.concatenate(sums))
 
     return run
@@ -386,13 +384,13 @@ def train(stretches: DataFrame, company: np.ndarray, begins: np.ndarray, turns:
     for turn in range(turns):
         shared = stretches.sparkSession.sparkContext.broadcast(model)
         read = part_of_round(stretches, turn, turns, count).select("ids")
-        sums = summed_tables(in_batches(read, _expected_uses(shared), TABLE_PART), 3 * size + 2 * CONTEXT)
+        by_match = turn % 3 != 1  # Matches and places take turns, so that a full step never lowers the likelihood.
+        sums = summed_tables(in_batches(read, _expected_uses(shared, by_match), TABLE_PART), 3 * size + 2 * CONTEXT)
         matched, expected, placed = sums[:size], sums[size : 2 * size], sums[2 * size : 2 * size + 2 * CONTEXT]
         valued = valued / 2 + sums[2 * size + 2 * CONTEXT :].reshape(CLASSES, CLASSES)
-        # Matches and places take turns, so that a full step never lowers the likelihood.
-        by_match, by_place = (0, 1) if turn % 3 == 1 else (1, 0)
-        match = model.match * ((matched + 1) / (expected + 1)).reshape(CLASSES, CLASSES) ** by_match
-        place = model.place * ((placed[:CONTEXT] + 1) / (placed[CONTEXT:] + 1)) ** by_place
+        # What a round leaves alone has no uses counted, and so stays as it is.
+        match = model.match * ((matched + 1) / (expected + 1)).reshape(CLASSES, CLASSES)
+        place = model.place * ((placed[:CONTEXT] + 1) / (placed[CONTEXT:] + 1))
         value = valued + 5 * usual / usual.sum()
         model = Attention(
             classes, opening, counts, share, match.astype(np.float32), place.astype(np.float32), (value / value.sum(1, keepdims=True)).astype(np.float32)
@@ -440,9 +438,10 @@ def _score(ranks, shared, whole: float):
             close[last] = s.begins[s.owner[last] + 1] - 1
             close = close[: len(s.at)]
             spelled = sums[close] - sums[s.at] + ended[close] - ended[s.at]
-            place = np.minimum(np.searchsorted(known, s.hashes), max(len(known) - 1, 0))
-            found = known[place] == s.hashes if len(known) else np.zeros(len(s.hashes), bool)
-            place = np.where(found, place, len(known))
+            codes, hashes = s.words.codes, hashed(s.words.distinct)
+            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+            found = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
+            place, found = np.where(found, place, len(known))[codes], found[codes]
             first = model.classes[s.ids[s.at]]
             drawn = np.log10(whole / np.maximum(total[first], 1)) + logs[s.at] - ended[s.at]
             spelled += np.log10(1 - whole)
@@ -454,7 +453,7 @@ def _score(ranks, shared, whole: float):
                     pa.array((words - rare + (documents > 0)).astype(np.int64)),
                     pa.array(np.bincount(s.owner, np.where(found, base[place], 0), n) + np.log10((documents + 0.5) / spread), pa.float64()),
                     pa.array(np.bincount(s.owner, score, n) + ends, pa.float64()),
-                    as_lists(s.hashes[~found].view(np.int64), rare, pa.int64()),
+                    as_lists(hashes[codes[~found]].view(np.int64), rare, pa.int64()),
                     *(as_lists(x[~found].astype(np.float32), rare, pa.float32()) for x in (drawn, spelled)),
                 ],
                 names=["key", "id", "n_tokens", "n_known", "base_score", "score", "rare", "drawn", "spelled"],

@@ -39,6 +39,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
         pa.default_memory_pool().release_unused()
 
 
+def hashed(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each word, the same in every process."""
+    return pd.util.hash_array(words, categorize=False) if len(words) else np.zeros(0, np.uint64)
+
+
 @dataclass
 class Words:
     """``codes[starts[i]:starts[i + 1]]`` are text i's words, as places in ``distinct``."""
@@ -53,9 +58,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word, the same in every process."""
-        if not len(self.distinct):
-            return np.zeros(0, np.uint64)
-        return pd.util.hash_array(self.distinct, categorize=False)[self.codes]
+        return hashed(self.distinct)[self.codes]
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> Words:

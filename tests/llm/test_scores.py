@@ -1,10 +1,12 @@
 """Classifiers and the language model: held-out accuracy, odd rows and small worked cases."""
 
 import math
+import os
 import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm import language_model
@@ -158,3 +160,17 @@ def test_rounds_of_training_read_every_stretch(spark):
             assert set().union(*parts) == every
             assert count < 10**7 or sum(map(len, parts)) == len(every)  # of many, each is read once
     assert language_model.in_parts(rows.limit(0), 9).count() == 0
+
+
+def test_words_are_encoded_in_one_call(monkeypatch):
+    ranks = language_model.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    subwords = language_model.Subwords(ranks)
+    # made-up words, some with white space other than ASCII in them
+    odd = ["a\u00a0", "\u00a0b", "\u2003\u2003", "\u00a0\u00a0c", "it's", "'", "x1!?", "\u65e5\u672c", "\u0085", "\u3000"]
+    plain = [f"word{i}" for i in range(500)]
+    alone = lambda word: subwords.encoding.encode_ordinary(" " + word)
+    for words in (plain, plain + odd, odd[::-1], ["\u00a0" * 5, "\u00a0" * 7], []):
+        ids, begins, lengths = subwords.encode(np.array(words, object))
+        assert [ids[b : b + n].tolist() for b, n in zip(begins, lengths)] == [alone(w) for w in words]
+    monkeypatch.setattr(type(subwords.encoding), "encode_ordinary", lambda *_: pytest.fail("a call for a single word"))
+    assert len(subwords.encode(np.array(plain, object))[1]) == 500
