@@ -22,18 +22,26 @@ def distances(memberships: DataFrame, member: str, group: str, start: str) -> Da
     The distance is the number of links in the shortest chain, 0 for ``start``
     itself.  ``memberships`` is read twice a round, one round for each distance;
     store it first if it is not a table.  An unknown ``start`` gives no rows.
+
+    What a round finds is stored before it is joined, so Spark knows its size: unless it
+    is large, it is sent to all tasks, and ``memberships`` is not shuffled.  Each group is followed once.
     """
     spark = memberships.sparkSession
     folder, schema = fresh_folder(spark, "distances"), f"`{member}` string, distance int"
+    followed, group_schema = fresh_folder(spark, "followed"), memberships.select(group).schema
     reached = lambda: spark.read.schema(schema).parquet(folder)
     found = memberships.where(F.col(member) == start).select(member).limit(1)
     distance = 0
     while True:
         found.write.parquet(f"{folder}/distance={distance}")
-        latest = reached().where(F.col("distance") == distance).select(member)
+        latest = spark.read.schema(f"`{member}` string").parquet(f"{folder}/distance={distance}")
         if latest.isEmpty():
             return reached()
         groups = memberships.join(latest, member, "left_semi").select(group).distinct()
+        if distance:
+            groups = groups.join(spark.read.schema(group_schema).parquet(f"{followed}/*"), group, "left_anti")
+        groups.write.parquet(f"{followed}/{distance}")
+        groups = spark.read.schema(group_schema).parquet(f"{followed}/{distance}")
         found = memberships.join(groups, group, "left_semi").select(member).distinct().join(reached(), member, "left_anti")
         distance += 1
 

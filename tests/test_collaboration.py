@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.operators.graph import connected_components, distances, group_clusters
 from marquee.plans.collaboration import collaboration_clusters, degrees_of_separation
 from marquee.sources.tables import raw_table
+from marquee.sources.workspace import stored
 
 
 def links_of(spark, folder):
@@ -57,6 +58,19 @@ def test_unknown_and_lonely_people(spark):
     assert group_clusters(rows.limit(0), "person", "title").count() == 0
 
 
+def test_search_does_not_shuffle_all_memberships_for_a_few_members(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    # 200,000 memberships, of which the search reaches five people
+    apart = spark.range(200_000).select(F.concat(F.lit("p"), "id").alias("person"), F.concat(F.lit("t"), (F.col("id") / 2).cast("long")).alias("title"))
+    chain = spark.createDataFrame([(f"c{k + d}", f"s{k}") for k in range(4) for d in (0, 1)], "person string, title string")
+    rows, plans = stored(apart.union(chain), "memberships"), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: plans.append(self._df._jdf.queryExecution().executedPlan().toString()) or write(self, *a, **b))
+    assert {r.person: r.distance for r in distances(rows, "person", "title", "c0").collect()} == {f"c{k}": k for k in range(5)}
+    assert len(plans) > 10 and not any("SortMergeJoin" in p.split("Initial Plan")[0] for p in plans)
+
+
 def test_long_chains_take_few_rounds(spark, monkeypatch):
     from marquee.operators import graph
 
