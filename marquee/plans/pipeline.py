@@ -22,7 +22,7 @@ from marquee.operators.profile import null_profile
 from marquee.operators.sample import sample_rows
 from marquee.plans import analytics as A
 from marquee.plans.cleaners import ALTERNATE_TITLES, CLEANERS, RAW_TABLES, SPECS
-from marquee.plans.master import MASTER_COLUMNS, MASTER_TABLES, build_master, master_from_raw
+from marquee.plans.master import MASTER_COLUMNS, MASTER_READS, MASTER_TABLES, build_master, master_from_raw
 from marquee.plans.metrics import run_averages
 from marquee.plans.reports import movie_master
 from marquee.sources import jdbc
@@ -378,32 +378,44 @@ def merge_master(current: DataFrame, updates: DataFrame, touched: DataFrame | No
     return kept.unionByName(updates.select(*cols))
 
 
+def _master_reads(name: str) -> list[str]:
+    """The columns of the cleaned table ``name`` that the master is built from."""
+    return MASTER_READS.get(name) or [column for column, _ in SPECS[name].outputs]
+
+
+def _surviving(name: str, raw: DataFrame) -> DataFrame:
+    """One raw row per key, with only the columns that decide what the master reads."""
+    return SPECS[name].dedup_raw(raw.select(*SPECS[name].raw_columns(raw, _master_reads(name))))
+
+
+def _master_of_survivors(survivors: dict[str, DataFrame]) -> DataFrame:
+    return master_from_tables({n: SPECS[n].convert_columns(df, _master_reads(n)) for n, df in survivors.items()})
+
+
 def store_master(spark: SparkSession, raw_tables: dict[str, DataFrame], state_dir: str) -> None:
     """Build the master from raw tables and store it with its upsert state.
 
     ``<state_dir>/master`` holds the master; ``<state_dir>/survivors/<table>``
-    holds each input table's surviving raw row per key.  Keeping the smallest
+    holds each input table's surviving raw row per key (all parts but ``stale``), without columns
+    that the master does not depend on, such as character lists.  Keeping the smallest
     raw row is associative, so a later batch only needs these survivors, not
     the whole raw history, to give exactly the result of cleaning everything.
     """
-    survivors = {n: SPECS[n].dedup_raw(raw_tables[n]) for n in MASTER_INPUTS}
-    for name, df in survivors.items():
-        df.write.mode("overwrite").parquet(f"{state_dir}/survivors/{name}")
-    stored = {n: spark.read.parquet(f"{state_dir}/survivors/{n}") for n in MASTER_INPUTS}
-    master_from_tables({n: SPECS[n].convert(df) for n, df in stored.items()}).write.mode("overwrite").parquet(
-        f"{state_dir}/master"
-    )
+    for name in MASTER_INPUTS:
+        _surviving(name, raw_tables[name]).write.mode("overwrite").parquet(f"{state_dir}/survivors/{name}/part=changed")
+    stored = {n: spark.read.parquet(f"{state_dir}/survivors/{n}/part=changed") for n in MASTER_INPUTS}
+    _master_of_survivors(stored).write.mode("overwrite").parquet(f"{state_dir}/master")
 
 
 def upsert_master(spark: SparkSession, state_dir: str, batch: dict[str, DataFrame], new_state_dir: str) -> DataFrame:
     """Merge a batch of raw rows into the master stored at ``state_dir``.
 
     Only titles the batch touches are recomputed: their old survivors and the
-    batch's rows are deduplicated together, their master rows rebuilt, and both
-    swapped into the stored tables by anti join and union (null ids compared
-    null-safely).  The touched ids and the recomputed survivors are written
-    once under ``new_state_dir`` and read back by every later step, so nothing
-    is computed twice and lineage stays short.  The new state is a new version
+    batch's rows are deduplicated together, and their master rows rebuilt and
+    swapped into the stored master.  One join (null ids compared null-safely) parts the old
+    survivors into those that are kept and ``stale`` ones, which the recomputed ones replace.
+    Each part and the touched ids are written once under ``new_state_dir`` and read back by every
+    later step, so nothing is computed twice and lineage stays short.  The new state is a new version
     (a folder cannot be rewritten while it is read); the merged master is
     returned as read back.  The result equals the master of all rows ever
     merged, whatever titles a batch touches.
@@ -415,21 +427,20 @@ def upsert_master(spark: SparkSession, state_dir: str, batch: dict[str, DataFram
     touched_ids.distinct().write.mode("overwrite").parquet(f"{new_state_dir}/touched")
     touched = spark.read.parquet(f"{new_state_dir}/touched")
 
-    def is_touched(df: DataFrame, column: str, how: str) -> DataFrame:
-        return df.join(touched, df[column].eqNullSafe(touched["__id"]), how)
+    stale = touched.withColumn("part", F.lit("stale"))
 
     changed = {}
     for name, column in MASTER_INPUTS.items():
-        old = spark.read.parquet(f"{state_dir}/survivors/{name}")
-        candidates = is_touched(old, column, "left_semi")
+        old = spark.read.parquet(f"{state_dir}/survivors/{name}").where("part <> 'stale'").drop("part")
+        folder = f"{new_state_dir}/survivors/{name}"
+        parted = old.join(stale, old[column].eqNullSafe(stale["__id"]), "left").select(*old.columns, F.coalesce("part", F.lit("kept")).alias("part"))
+        parted.write.mode("overwrite").partitionBy("part").parquet(folder)
+        candidates = spark.read.schema(parted.schema).parquet(folder).where("part = 'stale'").drop("part")
         if name in batch:
             candidates = candidates.unionByName(batch[name].select(*old.columns))
-        SPECS[name].dedup_raw(candidates).write.mode("overwrite").parquet(f"{new_state_dir}/changed/{name}")
-        changed[name] = spark.read.parquet(f"{new_state_dir}/changed/{name}")
-        is_touched(old, column, "left_anti").unionByName(changed[name]).write.mode("overwrite").parquet(
-            f"{new_state_dir}/survivors/{name}"
-        )
-    updates = master_from_tables({n: SPECS[n].convert(df) for n, df in changed.items()})
+        _surviving(name, candidates).write.mode("overwrite").parquet(f"{folder}/part=changed")
+        changed[name] = spark.read.parquet(f"{folder}/part=changed")
+    updates = _master_of_survivors(changed)
     current = spark.read.parquet(f"{state_dir}/master")
     touched_movies = touched.where(F.col("__id").isNotNull()).select(F.col("__id").alias("movie_id"))
     merge_master(current, updates, touched_movies).write.mode("overwrite").parquet(f"{new_state_dir}/master")

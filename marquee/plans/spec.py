@@ -112,10 +112,24 @@ class TableSpec:
         columns of ``apply(raw)``, while later (often wide) columns are never
         scanned or shuffled.
         """
+        picked = keep_one_per_key(self.validated(raw), self.key_columns(), self._leading_payload(raw, columns))
+        return self.convert_columns(picked, columns)
+
+    def _leading_payload(self, raw: DataFrame, columns: list[str]) -> list[str]:
+        """The payload columns up to the last one that ``columns`` of the cleaned table read."""
         payload = self.payload(raw)
         needed = {r for out in columns for r in self._reads(out)}
-        last = max((payload.index(c) for c in needed if c in payload), default=-1)
-        picked = keep_one_per_key(self.validated(raw), self.key_columns(), payload[: last + 1])
-        wanted = dict(self.outputs)
-        return picked.select(*[wanted[c]().alias(c) for c in columns])
+        return payload[: max((payload.index(c) for c in needed if c in payload), default=-1) + 1]
+
+    def raw_columns(self, raw: DataFrame, columns: list[str]) -> list[str]:
+        """The raw columns that decide ``columns`` of the cleaned table, in raw order.
 
+        Deduplicating (``dedup_raw``) only these gives the same values in them as deduplicating whole rows.
+        """
+        wanted = {*self.identity_keys(), *self._leading_payload(raw, columns)}
+        return [c for c in raw.columns if c in wanted]
+
+    def convert_columns(self, df: DataFrame, columns: list[str]) -> DataFrame:
+        """Only ``columns`` of the cleaned table, from rows that still hold raw text."""
+        wanted = dict(self.outputs)
+        return df.select(*[wanted[c]().alias(c) for c in columns])

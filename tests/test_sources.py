@@ -218,6 +218,18 @@ def test_upsert_equals_master_of_all_rows_for_any_split(spark, data_root):
     assert full.exceptAll(master).count() == 0 and master.exceptAll(full).count() == 0
 
 
+def test_upsert_state_holds_no_columns_that_the_master_ignores(spark, data_root):
+    raw = {n: raw_table(spark, os.path.join(data_root, "sf0.001"), n) for n in pipeline.MASTER_INPUTS}
+    first, second = fresh_folder(spark, "upsert_state"), fresh_folder(spark, "upsert_state")
+    pipeline.store_master(spark, raw, first)
+    pipeline.upsert_master(spark, first, {"title_ratings": raw["title_ratings"].limit(5)}, second)
+    for state in (first, second):
+        columns = {n: set(spark.read.parquet(f"{state}/survivors/{n}").columns) - {"part"} for n in raw}
+        assert columns["title_principals"] == {"tconst", "ordering", "nconst", "category"}
+        assert columns["title_akas"] == {"titleId", "ordering", "title", "region"}
+        assert columns["title_crew"] == {"tconst", "directors"}
+
+
 def test_completeness_is_the_same_for_any_spelling_of_the_folder(spark, sf001):
     folder = fresh_folder(spark, "spellings")
     pipeline.clean_catalog(spark, {"title_crew": raw_table(spark, sf001, "title_crew")}, folder)
