@@ -5,6 +5,7 @@ with ``row_number``: an aggregate is combined on the map side before the
 shuffle, so a key that holds a third of all rows is reduced to one row per
 input partition before it moves, and the result is deterministic (the
 smallest candidate wins, struct fields compared in order, nulls first).
+``keep_one_per_key`` can leave out that first step where keys seldom repeat.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ def keep_one_per_key(
     df: DataFrame,
     key: Sequence[str | Column],
     payload: Sequence[str] | None = None,
+    combine: bool = True,
 ) -> DataFrame:
     """One row per key value, nulls in a key being one value.
 
@@ -27,6 +29,11 @@ def keep_one_per_key(
     schema order) are smallest, compared left to right with nulls first.  A
     caller that only needs a leading prefix of the payload may therefore
     compute the same choice from that prefix alone.
+
+    Combining rows before the shuffle makes each task sort all that it reads.
+    Where keys seldom repeat this only costs memory; ``combine=False`` moves
+    the rows first, so that a task sorts only its own share of the keys, but
+    all copies of a key meet in one task.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in key]
     key_names = [k for k in key if isinstance(k, str)]
@@ -34,9 +41,14 @@ def keep_one_per_key(
         payload = [c for c in df.columns if c not in key_names]
     if not payload:
         return df.select(*key_cols).distinct()
-    picked = df.groupBy(*key_cols).agg(
-        F.min(F.struct(*[F.col(f"`{c}`") for c in payload])).alias("__row")
-    )
+    row = F.struct(*[F.col(f"`{c}`") for c in payload]).alias("__row")
+    if combine:
+        picked = df.groupBy(*key_cols).agg(F.min(row).alias("__row"))
+    else:
+        # Computed keys become columns first, so that grouping by them needs no second shuffle.
+        rows = df.select(*key_cols, row)
+        keys = [F.col(f"`{c}`") for c in rows.columns[:-1]]
+        picked = rows.repartition(*keys).groupBy(*keys).agg(F.min("__row").alias("__row"))
     rest = [c for c in picked.columns if c != "__row"]
     return picked.select(*[F.col(f"`{c}`") for c in rest], "__row.*")
 

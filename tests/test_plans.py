@@ -26,6 +26,16 @@ def test_each_cleaner_shuffles_once(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_cleaning_credits_sorts_nothing_before_the_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(reports.clean_credits(spark, sf001))
+        after, before = text.split("Exchange hashpartitioning")
+        assert "Sort " in after and "Sort" not in before
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_master_scans_only_needed_columns(spark, sf001):
     text = plan(reports.popular_titles(spark, sf001))
     assert "ReadSchema: struct<tconst:string,averageRating:string,numVotes:string>" in text
