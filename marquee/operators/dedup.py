@@ -11,6 +11,8 @@ smallest candidate wins, struct fields compared in order, nulls first).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ def keep_one_per_key(
     key: Sequence[str | Column],
     payload: Sequence[str] | None = None,
     combine: bool = True,
+    keyless: bool = False,
 ) -> DataFrame:
     """One row per key value, nulls in a key being one value.
 
@@ -33,7 +36,9 @@ def keep_one_per_key(
     Combining rows before the shuffle makes each task sort all that it reads.
     Where keys seldom repeat this only costs memory; ``combine=False`` moves
     the rows first, so that a task sorts only its own share of the keys, but
-    all copies of a key meet in one task.
+    all copies of a key meet in one task.  With ``keyless``, rows whose key
+    values are all null, of which there may be many, are left out of that:
+    each task reduces its own to one without sorting them.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in key]
     key_names = [k for k in key if isinstance(k, str)]
@@ -48,7 +53,12 @@ def keep_one_per_key(
         # Computed keys become columns first, so that grouping by them needs no second shuffle.
         rows = df.select(*key_cols, row)
         keys = [F.col(f"`{c}`") for c in rows.columns[:-1]]
-        picked = rows.repartition(*keys).groupBy(*keys).agg(F.min("__row").alias("__row"))
+        has_key = reduce(or_, [k.isNotNull() for k in keys])
+        moved = rows.where(has_key) if keyless else rows
+        picked = moved.repartition(*keys).groupBy(*keys).agg(F.min("__row").alias("__row"))
+        if keyless:
+            without = rows.where(~has_key).agg(F.min("__row").alias("__row")).where(F.col("__row").isNotNull())
+            picked = picked.unionByName(without, allowMissingColumns=True)
     rest = [c for c in picked.columns if c != "__row"]
     return picked.select(*[F.col(f"`{c}`") for c in rest], "__row.*")
 

@@ -169,7 +169,7 @@ RATINGS = TableSpec(
         ("numVotes", lambda: parse_int("numVotes")),
     ),
     inputs=(("movieRating", ("averageRating",)),),
-    repeats=True,
+    keyless=True,
 )
 
 # Raw table name -> its spec, in the order the cleaning job processes them.

@@ -38,8 +38,8 @@ class TableSpec:
               narrow ones that many reports read.
     inputs:   output column name -> the raw columns it reads, where that is not
               just the raw column of the same name.
-    repeats:  whether many rows may share a key, such as a missing id; they are
-              then combined before they are shuffled.
+    keyless:  whether rows without an id are kept, as one key; they are then
+              combined before they are shuffled, since there may be many.
     """
 
     name: str
@@ -50,7 +50,7 @@ class TableSpec:
     dropped: tuple[str, ...] = field(default=())
     inputs: tuple[tuple[str, tuple[str, ...]], ...] = field(default=())
     decisive: tuple[str, ...] = field(default=())
-    repeats: bool = False
+    keyless: bool = False
 
     def keep(self) -> Column:
         """The conjunction of the row rules (null counts as false)."""
@@ -96,12 +96,12 @@ class TableSpec:
 
     def dedup_raw(self, raw: DataFrame, combine: bool = True) -> DataFrame:
         """One kept raw row per key, still as raw text (the surviving row choice)."""
-        picked = keep_one_per_key(self.validated(raw), self.key_columns(), self.payload(raw), combine)
+        picked = keep_one_per_key(self.validated(raw), self.key_columns(), self.payload(raw), combine, self.keyless)
         return picked.select(*[F.col(f"`{c}`") for c in raw.columns])
 
     def apply(self, raw: DataFrame) -> DataFrame:
         """The cleaned table."""
-        return self.convert(self.dedup_raw(raw, combine=self.repeats))
+        return self.convert(self.dedup_raw(raw, combine=False))
 
     def _reads(self, output: str) -> tuple[str, ...]:
         return dict(self.inputs).get(output, (output,))

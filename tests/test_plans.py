@@ -36,6 +36,16 @@ def test_cleaning_credits_sorts_nothing_before_the_shuffle(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_cleaning_ratings_sorts_nothing_before_a_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(reports.clean_ratings(spark, sf001)).split("Exchange hashpartitioning")
+        after, (before, *rest) = text[0], text[1].split("Exchange SinglePartition")
+        assert "Sort " in after and "Sort " not in before and len(rest) == 1 and "Sort " not in rest[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_master_scans_only_needed_columns(spark, sf001):
     text = plan(reports.popular_titles(spark, sf001))
     assert "ReadSchema: struct<tconst:string,averageRating:string,numVotes:string>" in text
